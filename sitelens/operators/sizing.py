@@ -1,0 +1,26 @@
+"""Size checks that guard broadcasts and driver-side parameters.
+
+A broadcast is only safe when the broadcast side has a proven bound.  These
+helpers prove it by counting at most ``limit + 1`` rows, which stops early on
+a large input, and callers take a shuffle path when the bound does not hold.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a side small enough to broadcast to every executor.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def has_at_most(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has no more than ``limit`` rows (reads at most limit + 1)."""
+    return df.limit(int(limit) + 1).count() <= limit
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """(df with a broadcast hint, True) when it is proven small, else (df, False)."""
+    if has_at_most(df, limit):
+        return F.broadcast(df), True
+    return df, False
