@@ -1,13 +1,16 @@
-"""Jobs over the company listing."""
+"""Jobs over the company listing: cleaning, word statistics, sampling and keywords.
+
+Each job takes a session and the folder of raw tables and returns a DataFrame.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sitelens.operators import companies as K
 from sitelens.operators.approx import approx_top_words as _approx_top_words
 from sitelens.plans.inputs import company_keywords as _company_keywords
+from sitelens.sources.companies_csv import scan_companies_csv as _scan_companies_csv
 from sitelens.sources.tables import Tables
 
 
@@ -15,6 +18,11 @@ def _listing(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).company_listing
 
 
+def scan_companies_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """The company CSV at ``csv_path`` read by header name, numbered in file order."""
+    return _scan_companies_csv(spark, csv_path)
+
+
 def filter_placeholders(spark: SparkSession, folder: str, column: str = "country") -> DataFrame:
     """Company rows whose ``column`` is neither NULL nor a placeholder."""
     return K.filter_placeholders(_listing(spark, folder), column)
@@ -26,12 +34,12 @@ def filter_country_code(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def select_country(spark: SparkSession, folder: str, code: str = "usa") -> DataFrame:
-    """Company rows of one country code."""
+    """Company rows whose stored code equals the upper-cased ``code``."""
     return K.select_country(_listing(spark, folder), code)
 
 
 def select_sector(spark: SparkSession, folder: str, sector: str = "Materials") -> DataFrame:
-    """Company rows of one sector."""
+    """Company rows of one sector, case-sensitive."""
     return K.select_sector(_listing(spark, folder), sector)
 
 
@@ -67,7 +75,7 @@ def normalize_keywords(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remove_keyword(spark: SparkSession, folder: str, literal: str | None = "Inc") -> DataFrame:
-    """Company names with every occurrence of a literal removed."""
+    """Company names with every occurrence of a literal removed, then stripped."""
     return K.remove_keyword(_listing(spark, folder), literal).select("company_id", "cleaned")
 
 
@@ -91,7 +99,3 @@ def keyword_collisions(spark: SparkSession, folder: str) -> DataFrame:
 def company_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """NULL, placeholder, blank and bad-code counts per listing column."""
     return K.company_quality_report(_listing(spark, folder))
-
-
-def unused(_: DataFrame) -> DataFrame:
-    return _.where(F.lit(False))

@@ -10,7 +10,8 @@ cuts the lineage of the plan that produced it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import (ArrayType, DoubleType, StringType, StructField, StructType)
+from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, StringType, StructField,
+                               StructType, TimestampType)
 
 # Output record of one location, with the field names of the published file format.
 LOCATION_RECORD_TYPE = StructType([
@@ -32,6 +33,20 @@ COMPANY_LOCATIONS_SCHEMA = StructType([
 ])
 
 
+# The current details table: one row per place, the newest fetch.
+DETAIL_TABLE_SCHEMA = StructType([
+    StructField("place_id", StringType()),
+    StructField("status", StringType()),
+    StructField("name", StringType()),
+    StructField("types", ArrayType(StringType())),
+    StructField("lat", DoubleType()),
+    StructField("lng", DoubleType()),
+    StructField("vicinity", StringType()),
+    StructField("permanently_closed", BooleanType()),
+    StructField("fetched_at", TimestampType()),
+])
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
