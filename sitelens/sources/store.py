@@ -59,6 +59,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
 def list_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Complete snapshot numbers of a versioned table, ascending."""
     fs, hpath, jvm = _fs(spark, table_dir)

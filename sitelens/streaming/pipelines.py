@@ -19,7 +19,7 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
 from sitelens.operators import locations as L
 from sitelens.plans.locations import LocationOptions, records_from_staged, staged_hits
 from sitelens.sources import responses as R
-from sitelens.sources.store import COMPANY_LOCATIONS_SCHEMA, DETAIL_TABLE_SCHEMA, LOCATION_LIST_TYPE
+from sitelens.sources.store import COMPANY_LOCATIONS_SCHEMA, is_file, DETAIL_TABLE_SCHEMA, LOCATION_LIST_TYPE
 from sitelens.sources.tables import DETAIL_RESPONSES_SCHEMA, SEARCH_RESPONSES_SCHEMA, read_table
 from sitelens.streaming.logs import latest_per_key, read_log, read_log_rows, write_batch
 
@@ -40,9 +40,13 @@ class StreamRun:
 
 
 def _read_stream(spark: SparkSession, path: str, schema: StructType, run: StreamRun) -> DataFrame:
+    """A file stream over ``path``: a folder of parquet files, or one file read from its folder."""
     reader = spark.readStream.schema(schema)
     if run.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(run.max_files_per_trigger))
+    if is_file(spark, path):
+        folder, _, name = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
