@@ -58,12 +58,81 @@ def best_window_lcs(a: str | None, b: str | None) -> int:
     return best
 
 
+# Pairs whose shorter string fits one 64-bit word run in the vectorised kernel.
+WORD_BITS = 64
+# Pairs processed together by the vectorised kernel, grouped by length.
+CHUNK = 4096
+
+
+def _code_points(strings, width: int, fill: int):
+    """(len(strings), width) uint32 array of code points, padded with ``fill``."""
+    import numpy as np
+
+    out = np.full((len(strings), width), fill, dtype=np.uint32)
+    for row, text in enumerate(strings):
+        if text:
+            cps = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
+            out[row, :len(cps)] = cps
+    return out
+
+
+def _lcs_word_batch(shorts: list[str], longs: list[str]):
+    """LCS lengths of pairs whose first string has at most 64 characters, vectorised over pairs.
+
+    The same recurrence as :func:`lcs_length`, with one uint64 word per pair.
+    Characters are renumbered per chunk, and a (pair, character) table holds
+    each character's match mask, so every step is one gather.  Wrap-around of
+    the addition only drops the carry the mask would drop.
+    """
+    import numpy as np
+
+    p = len(shorts)
+    n = np.array([len(x) for x in shorts], dtype=np.int64)
+    m = max((len(y) for y in longs), default=0)
+    s = _code_points(shorts, WORD_BITS, 0xFFFFFFFF)
+    t = _code_points(longs, max(m, 1), 0xFFFFFFFE)
+    uniq, inverse = np.unique(np.concatenate([s.ravel(), t.ravel()]), return_inverse=True)
+    s_ids = inverse[:s.size].reshape(s.shape)
+    t_ids = inverse[s.size:].reshape(t.shape)
+    rows, cols = np.nonzero(np.arange(WORD_BITS)[None, :] < n[:, None])
+    weights = np.left_shift(np.uint64(1), np.arange(WORD_BITS, dtype=np.uint64))
+    table = np.zeros((p, len(uniq)), dtype=np.uint64)
+    np.bitwise_or.at(table, (rows, s_ids[rows, cols]), weights[cols])
+    full = np.where(n >= WORD_BITS, np.uint64(0xFFFFFFFFFFFFFFFF),
+                    (np.left_shift(np.uint64(1), np.minimum(n, WORD_BITS - 1).astype(np.uint64))
+                     - np.uint64(1)))
+    v = full.copy()
+    pairs = np.arange(p)
+    for j in range(m):
+        u = v & table[pairs, t_ids[:, j]]
+        v = ((v + u) | (v - u)) & full
+    return (n - np.bitwise_count(v).astype(np.int64)).astype(np.int32)
+
+
 def lcs_series(a, b):
-    """Vectorised wrapper: two pandas Series of strings to a Series of int32."""
+    """Vectorised LCS lengths of two pandas Series of strings (0 for NULL or empty)."""
+    import numpy as np
     import pandas as pd
 
-    out = [lcs_length(x, y) if isinstance(x, str) and isinstance(y, str) else 0
-           for x, y in zip(a, b)]
+    out = np.zeros(len(a), dtype=np.int32)
+    small_idx, small_s, small_t = [], [], []
+    for i, (x, y) in enumerate(zip(a, b)):
+        if not (isinstance(x, str) and isinstance(y, str) and x and y):
+            continue
+        if len(x) > len(y):
+            x, y = y, x
+        if len(x) <= WORD_BITS:
+            small_idx.append(i)
+            small_s.append(x)
+            small_t.append(y)
+        else:
+            out[i] = _lcs_with_masks(_match_masks(x), len(x), y)
+    if small_idx:
+        order = sorted(range(len(small_idx)), key=lambda k: len(small_t[k]))
+        for start in range(0, len(order), CHUNK):
+            part = order[start:start + CHUNK]
+            values = _lcs_word_batch([small_s[k] for k in part], [small_t[k] for k in part])
+            out[[small_idx[k] for k in part]] = values
     return pd.Series(out, dtype="int32")
 
 

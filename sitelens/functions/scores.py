@@ -65,31 +65,80 @@ def partial(a: str | Column, b: str | Column) -> Column:
     return F.when(_empty(a) | _empty(b), F.lit(0)).otherwise(score)
 
 
-def token_sort(a: str | Column, b: str | Column) -> Column:
-    ta, tb = tokens(a), tokens(b)
-    sa = F.array_join(F.array_sort(ta), " ")
-    sb = F.array_join(F.array_sort(tb), " ")
-    no_tokens = (F.coalesce(F.size(ta), F.lit(0)) == 0) | (F.coalesce(F.size(tb), F.lit(0)) == 0)
-    return F.when(no_tokens, F.lit(0)).otherwise(ratio(sa, sb))
+def _no_tokens(ta: Column, tb: Column) -> Column:
+    return (F.coalesce(F.size(ta), F.lit(0)) == 0) | (F.coalesce(F.size(tb), F.lit(0)) == 0)
 
 
-def token_set(a: str | Column, b: str | Column) -> Column:
-    ta, tb = F.array_distinct(tokens(a)), F.array_distinct(tokens(b))
-    shared = F.array_sort(F.array_intersect(ta, tb))
-    x_parts = F.concat(shared, F.array_sort(F.array_except(ta, tb)))
-    y_parts = F.concat(shared, F.array_sort(F.array_except(tb, ta)))
-    i = F.array_join(shared, " ")
-    x = F.array_join(x_parts, " ")
-    y = F.array_join(y_parts, " ")
-    li, lx, ly = F.length(i), F.length(x), F.length(y)
-    # i is a prefix of x and y, so LCS(i, x) = len(i).
+def _token_sort_from(ta: Column, tb: Column) -> Column:
+    sa = F.array_join(F.array_sort(ta), " ")
+    sb = F.array_join(F.array_sort(tb), " ")
+    return F.when(_no_tokens(ta, tb), F.lit(0)).otherwise(ratio(sa, sb))
+
+
+def _token_set_parts(ta: Column, tb: Column) -> list[Column]:
+    """Columns _i, _xa, _yb, _nt: shared tokens, tokens only in a / only in b, and 'no tokens'."""
+    da, db = F.array_distinct(ta), F.array_distinct(tb)
+    return [F.array_join(F.array_sort(F.array_intersect(da, db)), " ").alias("_i"),
+            F.array_join(F.array_sort(F.array_except(da, db)), " ").alias("_xa"),
+            F.array_join(F.array_sort(F.array_except(db, da)), " ").alias("_yb"),
+            _no_tokens(da, db).alias("_nt")]
+
+
+def _token_set_from_parts(i: Column, only_a: Column, only_b: Column, no_tokens: Column) -> Column:
+    li, la, lb = F.length(i), F.length(only_a), F.length(only_b)
+    # x = i + " " + only_a and y = i + " " + only_b, without the space when a part is empty.
+    sep = F.when(li > 0, F.lit(1)).otherwise(F.lit(0))
+    lx = li + la + F.when(la > 0, sep).otherwise(F.lit(0))
+    ly = li + lb + F.when(lb > 0, sep).otherwise(F.lit(0))
+    # A common prefix is always part of a longest common subsequence, so
+    # LCS(x, y) = len(prefix) + LCS(only_a, only_b); when one side has no own
+    # tokens it is a prefix of the other and the LCS is its length.
+    both = (la > 0) & (lb > 0)
+    tail_lcs = lcs_udf(F.when(both, only_a), F.when(both, only_b))
+    lcs_xy = F.when(both, li + sep + tail_lcs).otherwise(F.least(lx, ly))
     prefix_x = F.when(li == 0, F.lit(0)).otherwise(_rounded(F.lit(200.0) * li, li + lx))
     prefix_y = F.when(li == 0, F.lit(0)).otherwise(_rounded(F.lit(200.0) * li, li + ly))
-    best = F.greatest(prefix_x, prefix_y, ratio(x, y))
-    no_tokens = (F.coalesce(F.size(ta), F.lit(0)) == 0) | (F.coalesce(F.size(tb), F.lit(0)) == 0)
+    best = F.greatest(prefix_x, prefix_y, _rounded(F.lit(200.0) * lcs_xy, lx + ly))
     return F.when(no_tokens, F.lit(0)).otherwise(best)
 
 
+def token_sort(a: str | Column, b: str | Column) -> Column:
+    return _token_sort_from(tokens(a), tokens(b))
+
+
+def token_set(a: str | Column, b: str | Column) -> Column:
+    parts = _token_set_parts(tokens(a), tokens(b))
+    return _token_set_from_parts(*[p for p in parts])
+
+
+def add_scores(df: DataFrame, a: str, b: str, scorers=("token_set",), prefix: str = "") -> DataFrame:
+    """Add one int column per scorer, scoring column ``a`` against ``b``.
+
+    Token arrays and the token-set parts are computed once per row as their
+    own columns, so the regular expressions run once, not once per use.
+    """
+    for name in scorers:
+        scorer(name)
+    staged = df
+    if "token_sort" in scorers or "token_set" in scorers:
+        staged = staged.select("*", tokens(a).alias("_ta"), tokens(b).alias("_tb"))
+    if "token_set" in scorers:
+        staged = staged.select("*", *_token_set_parts(F.col("_ta"), F.col("_tb")))
+    outputs = []
+    for name in scorers:
+        if name == "ratio":
+            outputs.append(ratio(a, b).alias(prefix + name))
+        elif name == "partial":
+            outputs.append(partial(a, b).alias(prefix + name))
+        elif name == "token_sort":
+            outputs.append(_token_sort_from(F.col("_ta"), F.col("_tb")).alias(prefix + name))
+        else:
+            outputs.append(_token_set_from_parts(F.col("_i"), F.col("_xa"), F.col("_yb"),
+                                                 F.col("_nt")).alias(prefix + name))
+    temporary = [c for c in ("_ta", "_tb", "_i", "_xa", "_yb", "_nt") if c in staged.columns]
+    return staged.select(*df.columns, *outputs).drop(*[c for c in temporary if c in df.columns])
+
+
 def scorer(name: str):
     """The score expression builder for a scorer name; unknown names raise."""
     table = {"ratio": ratio, "partial": partial, "token_sort": token_sort, "token_set": token_set}
@@ -109,6 +158,6 @@ def score_pairs(df: DataFrame, a: str, b: str, scorers=("token_set",),
     for name in scorers:
         scorer(name)
     pairs = df.select(F.col(a).alias("_sa"), F.col(b).alias("_sb")).distinct()
-    scored = pairs.select("_sa", "_sb", *[scorer(n)("_sa", "_sb").alias(prefix + n) for n in scorers])
+    scored = add_scores(pairs, "_sa", "_sb", scorers, prefix)
     cond = F.col(a).eqNullSafe(F.col("_sa")) & F.col(b).eqNullSafe(F.col("_sb"))
     return df.join(scored, cond, "inner").drop("_sa", "_sb")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitelens.functions.scores import SCORERS, score_pairs, scorer
+from sitelens.functions.scores import SCORERS, add_scores, score_pairs, scorer
 from sitelens.jobs.responses import usable_hits
 from sitelens.sources import responses as R
 from sitelens.sources.tables import Tables
@@ -21,8 +21,7 @@ def name_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _score_pairs_job(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    pairs = name_pairs(spark, folder)
-    return pairs.select("a", "b", scorer(name)("a", "b").alias("score"))
+    return add_scores(name_pairs(spark, folder), "a", "b", (name,)).withColumnRenamed(name, "score")
 
 
 def match_ratio(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from sitelens.operators import locations as L
 from sitelens.operators import search as S
 from sitelens.operators.approx import approx_quantiles_per_key
-from sitelens.operators.ranking import top_k_per_group
 from sitelens.plans.corpus import CorpusSearch, locate_companies as _locate_companies
 from sitelens.plans.inputs import company_keywords, search_cities
 from sitelens.session import fresh_dir
@@ -102,8 +101,9 @@ def corpus_search_recall(spark: SparkSession, folder: str, k: int = S.DEFAULT_PA
 
     Stored answers: the latest OK answer per (keyword, city) at valid city
     lines.  Corpus answers: the first page of the corpus search for the same
-    keyword and centre.  Requests meet candidates on (keyword, cell), so each
-    request only sees places near its own centre that share a token with it.
+    keyword and centre.  Requests meet the places near their city on
+    (line_no, token), so each request only sees places near its own centre
+    that share a token with it.
     """
     t = Tables(spark, folder)
     answers = latest_ok_responses(t.search_responses, int(radius_m)).select(
@@ -113,11 +113,8 @@ def corpus_search_recall(spark: SparkSession, folder: str, k: int = S.DEFAULT_PA
     stored = (answers.select("keyword", "line_no", F.explode("results").alias("h"))
               .select("keyword", "line_no", F.col("h.place_id").alias("place_id"))
               .where(F.col("place_id").isNotNull()).distinct())
-    requests = answers.select("keyword", "line_no").join(centres, "line_no", "inner").select(
-        "keyword", "line_no", F.col("lat").alias("c_lat"), F.col("lon").alias("c_lon"))
-    cand = S.keyword_candidates(requests.select("keyword").distinct(), t.places)
-    near = S.within_radius(cand, requests, radius_m, keys=["keyword"])
-    top = top_k_per_group(near, ["keyword", "line_no"], S.search_order(), k).select(
+    requests = answers.select("keyword", "line_no")
+    top = S.top_hits_for_requests(requests, centres, t.places, radius_m, k).select(
         "keyword", "line_no", "place_id", F.lit(1).alias("_found"))
     scored = stored.join(top, ["keyword", "line_no", "place_id"], "left")
     per_kw = scored.groupBy("keyword").agg(
