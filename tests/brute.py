@@ -6,6 +6,7 @@ rules, with no shared code with the library.
 
 from __future__ import annotations
 
+import functools
 import math
 
 import pyarrow.parquet as pq
@@ -15,12 +16,18 @@ WORD = regex.compile(r"[\p{L}\p{N}_]+")
 LATIN1 = regex.compile(r"[\x80-\xff]")
 
 
+@functools.lru_cache(maxsize=None)
+def _load(folder: str, table: str) -> tuple:
+    return tuple(pq.read_table(f"{folder}/{table}.parquet").to_pylist())
+
+
 def load(folder: str, table: str) -> list[dict]:
-    return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
+    return [dict(r) for r in _load(folder, table)]
 
 
 # --- scores ----------------------------------------------------------------------------
 
+@functools.lru_cache(maxsize=None)
 def lcs(a: str, b: str) -> int:
     if not a or not b:
         return 0
@@ -61,6 +68,7 @@ def token_sort(a, b) -> int:
     return ratio(" ".join(sorted(ta)), " ".join(sorted(tb)))
 
 
+@functools.lru_cache(maxsize=None)
 def token_set(a, b) -> int:
     sa, sb = set(tokens(a)), set(tokens(b))
     if not sa or not sb:
