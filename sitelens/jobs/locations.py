@@ -14,7 +14,8 @@ from sitelens.functions.text import unquote
 from sitelens.operators import locations as L
 from sitelens.operators.clusters import cluster_points
 from sitelens.operators.search import within_radius
-from sitelens.plans.locations import (AS_CODED, LocationOptions, filter_funnel as _filter_funnel,
+from sitelens.operators.sizing import broadcast_if_small
+from sitelens.plans.locations import (AS_CODED, LocationOptions, filter_funnel as _filter_funnel, materialize,
                                       record_quarantine, records_from_staged, response_hits,
                                       searched_keywords, staged_hits, undeduped_records)
 from sitelens.session import fresh_dir
@@ -31,7 +32,7 @@ def _staged(spark: SparkSession, folder: str, options: LocationOptions = Locatio
     t = Tables(spark, folder)
     hits, _ = response_hits(t.search_responses, options)
     details = latest_details(scan_detail_responses(t.detail_responses))
-    return staged_hits(hits, details, t.denied_types, options)
+    return materialize(staged_hits(hits, details, t.denied_types, options))
 
 
 def _keywords(spark: SparkSession, folder: str, options: LocationOptions = LocationOptions()) -> DataFrame:
@@ -150,7 +151,8 @@ def denied_type_drops(spark: SparkSession, folder: str) -> DataFrame:
     dropped = staged.where(F.col("matched") & F.col("open") & F.col("denied"))
     types = dropped.select("place_id", F.explode(F.array_distinct("d_types")).alias("type_name"))
     denied = Tables(spark, folder).denied_types.select("type_name").distinct()
-    return (types.join(F.broadcast(denied), "type_name", "inner")
+    denied, _ = broadcast_if_small(denied)
+    return (types.join(denied, "type_name", "inner")
             .groupBy("type_name")
             .agg(F.count_distinct("place_id").alias("places"), F.count(F.lit(1)).alias("hits")))
 

@@ -77,6 +77,7 @@ def match_threshold_curve(spark: SparkSession, folder: str) -> DataFrame:
     kw_hist = best.groupBy("scorer", "score").agg(F.count(F.lit(1)).alias("n_keywords"))
     grid = (spark.range(0, 101).select(F.col("id").cast("int").alias("score"))
             .select(F.explode(F.array(*[F.lit(s) for s in SCORERS])).alias("scorer"), "score"))
+    # Both histograms have at most 4 x 101 rows: scores are integers 0..100.
     hist = (grid.join(F.broadcast(hit_hist), ["scorer", "score"], "left")
             .join(F.broadcast(kw_hist), ["scorer", "score"], "left")
             .fillna(0, ["n_hits", "n_keywords"]))

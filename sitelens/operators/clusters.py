@@ -31,9 +31,14 @@ def link_pairs(points: DataFrame, group: str, node: str, link_m: float) -> DataF
 
 
 def component_labels(nodes: DataFrame, edges: DataFrame, group: str, node: str) -> DataFrame:
-    """(group, node, label): the smallest node id of each node's component."""
+    """(group, node, label): the smallest node id of each node's component.
+
+    Only nodes with at least one link take part in the rounds; every other
+    node is its own component and is labelled directly.
+    """
     checkpoint_root(nodes.sparkSession)
-    labels = nodes.select(group, node, F.col(node).alias("label")).distinct()
+    linked = edges.select(group, F.col("src").alias(node)).distinct()
+    labels = linked.select(group, node, F.col(node).alias("label")).checkpoint(eager=True)
     for _ in range(MAX_ROUNDS):
         via_edges = (edges.join(labels.withColumnRenamed(node, "dst").withColumnRenamed("label", "_l"),
                                 [group, "dst"], "inner")
@@ -48,13 +53,18 @@ def component_labels(nodes: DataFrame, edges: DataFrame, group: str, node: str)
                    .where(F.col("label") != F.col("_old")).limit(1).count())
         labels = jumped
         if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
+            break
+    else:
+        raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
+    alone = (nodes.select(group, node).distinct().join(linked, [group, node], "left_anti")
+             .select(group, node, F.col(node).alias("label")))
+    return labels.unionByName(alone)
 
 
 def cluster_points(points: DataFrame, group: str, node: str, link_m: float) -> DataFrame:
     """``points`` with ``cluster_id`` (smallest node of its component) and ``size`` (its points)."""
-    edges = link_pairs(points, group, node, link_m)
+    checkpoint_root(points.sparkSession)
+    edges = link_pairs(points, group, node, link_m).checkpoint(eager=True)
     labels = component_labels(points.select(group, node), edges, group, node)
     with_label = points.join(labels, [group, node], "inner").withColumnRenamed("label", "cluster_id")
     sizes = with_label.groupBy(group, "cluster_id").agg(F.count(F.lit(1)).alias("size"))

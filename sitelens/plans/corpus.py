@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 
 from sitelens.operators.search import DEFAULT_PAGE_SIZE, DEFAULT_RADIUS_M, filter_open_now, top_hits_per_request
 from sitelens.plans.inputs import company_keywords, search_cities
-from sitelens.plans.locations import (LocationOptions, record_quarantine, records_from_staged,
-                                      staged_hits)
+from sitelens.plans.locations import (LocationOptions, materialize, record_quarantine,
+                                      records_from_staged, staged_hits)
 
 
 @dataclass(frozen=True)
@@ -58,5 +58,5 @@ def locate_companies(listing: DataFrame, lines: DataFrame, places: DataFrame, de
     hits = corpus_hits(listing, lines, places, params).select(
         "keyword", "line_no", "hit_rank", "place_id", "name")
     options = LocationOptions(threshold=params.threshold)
-    staged = staged_hits(hits, details, denied_types, options)
+    staged = materialize(staged_hits(hits, details, denied_types, options))
     return records_from_staged(staged, options), record_quarantine(staged)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from sitelens.functions.scores import score_pairs
 from sitelens.operators import locations as L
+from sitelens.session import checkpoint_root
 from sitelens.sources.responses import explode_ok_hits, split_hits
 
 # A hit is identified by its request (keyword and searched line) and its rank.
@@ -77,6 +78,7 @@ def _first_searched_lines(responses: DataFrame, options: LocationOptions) -> Dat
     if options.open_now is not None:
         r = r.where(F.col("open_now") == options.open_now)
     lines = r.select("line_no").distinct().orderBy("line_no").limit(int(options.city_limit))
+    # At most city_limit rows.
     return F.broadcast(lines)
 
 
@@ -124,6 +126,17 @@ def staged_hits(hits: DataFrame, details: DataFrame, denied_types: DataFrame,
     return staged.withColumn("kept", passes & F.col("matched") & F.col("relevant"))
 
 
+def materialize(staged: DataFrame) -> DataFrame:
+    """Checkpoint staged hits to the shared checkpoint folder.
+
+    The result, the quarantine and the reports all read the staged hits;
+    checkpointing computes the scores and joins once and cuts the lineage, so a
+    lost executor does not recompute the scoring.
+    """
+    checkpoint_root(staged.sparkSession)
+    return staged.checkpoint(eager=True)
+
+
 def undeduped_records(staged: DataFrame) -> DataFrame:
     """Location records of the hits that passed every stage, before the coordinate dedup."""
     kept = staged.where("kept").select(
@@ -148,7 +161,7 @@ def nearby_locations(responses: DataFrame, details: DataFrame, denied_types: Dat
                      options: LocationOptions = LocationOptions()) -> tuple[DataFrame, DataFrame]:
     """(location records, quarantined hits) from stored search responses and current details."""
     hits, _ = response_hits(responses, options)
-    staged = staged_hits(hits, details, denied_types, options)
+    staged = materialize(staged_hits(hits, details, denied_types, options))
     return records_from_staged(staged, options), record_quarantine(staged)
 
 
