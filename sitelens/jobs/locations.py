@@ -32,7 +32,7 @@ def _staged(spark: SparkSession, folder: str, options: LocationOptions = Locatio
     t = Tables(spark, folder)
     hits, _ = response_hits(t.search_responses, options)
     details = latest_details(scan_detail_responses(t.detail_responses))
-    return materialize(staged_hits(hits, details, t.denied_types, options))
+    return materialize(staged_hits(materialize(hits), details, t.denied_types, options))
 
 
 def _keywords(spark: SparkSession, folder: str, options: LocationOptions = LocationOptions()) -> DataFrame:

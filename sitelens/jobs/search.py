@@ -10,6 +10,7 @@ from sitelens.operators import search as S
 from sitelens.operators.approx import approx_quantiles_per_key
 from sitelens.plans.corpus import CorpusSearch, locate_companies as _locate_companies
 from sitelens.plans.inputs import company_keywords, search_cities
+from sitelens.plans.locations import materialize
 from sitelens.session import fresh_dir
 from sitelens.sources import store
 from sitelens.sources.cities import scan_cities_delimited
@@ -19,9 +20,9 @@ from sitelens.sources.tables import Tables
 
 def _grid_inputs(spark: SparkSession, folder: str, params: CorpusSearch = CorpusSearch()):
     t = Tables(spark, folder)
-    keywords = company_keywords(t.company_listing, params.country, params.sector,
-                                params.stop_words, params.companies, params.seed)
-    cities = search_cities(t.city_lines, params.state, params.cities)
+    keywords = materialize(company_keywords(t.company_listing, params.country, params.sector,
+                                            params.stop_words, params.companies, params.seed))
+    cities = materialize(search_cities(t.city_lines, params.state, params.cities))
     return keywords, cities
 
 

@@ -41,9 +41,11 @@ class CorpusSearch:
 def corpus_hits(listing: DataFrame, lines: DataFrame, places: DataFrame,
                 params: CorpusSearch = CorpusSearch()) -> DataFrame:
     """First page of corpus hits of every (keyword, city) request."""
-    keywords = company_keywords(listing, params.country, params.sector, params.stop_words,
-                                params.companies, params.seed)
-    cities = search_cities(lines, params.state, params.cities)
+    # Both are bounded by the parameters; checkpointing them keeps the size
+    # checks and the grid from sampling the listing and parsing the city file again.
+    keywords = materialize(company_keywords(listing, params.country, params.sector,
+                                            params.stop_words, params.companies, params.seed))
+    cities = materialize(search_cities(lines, params.state, params.cities))
     corpus = filter_open_now(places, params.only_open)
     return top_hits_per_request(keywords, cities, corpus, params.radius_m, params.page_size)
 
@@ -55,8 +57,8 @@ def locate_companies(listing: DataFrame, lines: DataFrame, places: DataFrame, de
 
     ``details`` is the current details table (one row per place).
     """
-    hits = corpus_hits(listing, lines, places, params).select(
-        "keyword", "line_no", "hit_rank", "place_id", "name")
+    hits = materialize(corpus_hits(listing, lines, places, params).select(
+        "keyword", "line_no", "hit_rank", "place_id", "name"))
     options = LocationOptions(threshold=params.threshold)
     staged = materialize(staged_hits(hits, details, denied_types, options))
     return records_from_staged(staged, options), record_quarantine(staged)

@@ -126,15 +126,16 @@ def staged_hits(hits: DataFrame, details: DataFrame, denied_types: DataFrame,
     return staged.withColumn("kept", passes & F.col("matched") & F.col("relevant"))
 
 
-def materialize(staged: DataFrame) -> DataFrame:
-    """Checkpoint staged hits to the shared checkpoint folder.
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint hits or staged hits to the shared checkpoint folder.
 
-    The result, the quarantine and the reports all read the staged hits;
-    checkpointing computes the scores and joins once and cuts the lineage, so a
-    lost executor does not recompute the scoring.
+    Scoring reads the hits twice (distinct name pairs, then the join back),
+    and the result, the quarantine and the reports all read the staged hits;
+    checkpointing computes each once and cuts the lineage, so a lost executor
+    does not recompute the search or the scoring.
     """
-    checkpoint_root(staged.sparkSession)
-    return staged.checkpoint(eager=True)
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def undeduped_records(staged: DataFrame) -> DataFrame:
@@ -161,7 +162,7 @@ def nearby_locations(responses: DataFrame, details: DataFrame, denied_types: Dat
                      options: LocationOptions = LocationOptions()) -> tuple[DataFrame, DataFrame]:
     """(location records, quarantined hits) from stored search responses and current details."""
     hits, _ = response_hits(responses, options)
-    staged = materialize(staged_hits(hits, details, denied_types, options))
+    staged = materialize(staged_hits(materialize(hits), details, denied_types, options))
     return records_from_staged(staged, options), record_quarantine(staged)
 
 
