@@ -1,4 +1,4 @@
-"""Reference SQL of the queries that plain SQL can state, for checking the Spark jobs.
+"""SQL stating the rows of the queries that plain SQL can express, for checking the Spark jobs.
 
 Each ``sitelens/jobs/sql/<query>.sql`` file computes the same rows as the job
 of that name, over the raw tables registered as views under their table

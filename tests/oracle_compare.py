@@ -1,4 +1,4 @@
-"""Running a job and its reference SQL over the same tables and comparing the rows."""
+"""Running a job and the SQL stating its rows over the same tables, and comparing the rows."""
 
 from __future__ import annotations
 
