@@ -1,12 +1,8 @@
-"""Connected components of points that chain together within a link distance.
+"""Clusters of points that chain together within a link distance.
 
 Links come from the grid-cell radius join, restricted to points of the same
-group, so no pair farther apart than one cell is ever formed.  Components are
-found by iterated minimum-label propagation with pointer jumping: each round
-every point takes the smallest label among itself and its neighbours, then
-the label of its label.  Rounds repeat until no label changes; each round's
-labels are checkpointed to the shared checkpoint folder, so the plan stays
-short and a lost executor recomputes one round, not all of them.
+group, so no pair farther apart than one cell is ever formed.  A cluster is a
+connected component of these links.
 """
 
 from __future__ import annotations
@@ -14,10 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitelens.operators.components import connected_components
 from sitelens.operators.search import within_radius
-from sitelens.session import checkpoint_root
-
-MAX_ROUNDS = 64
 
 
 def link_pairs(points: DataFrame, group: str, node: str, link_m: float) -> DataFrame:
@@ -30,42 +24,14 @@ def link_pairs(points: DataFrame, group: str, node: str, link_m: float) -> DataF
             .select(group, F.col(node).alias("src"), F.col("_dst").alias("dst")))
 
 
-def component_labels(nodes: DataFrame, edges: DataFrame, group: str, node: str) -> DataFrame:
-    """(group, node, label): the smallest node id of each node's component.
-
-    Only nodes with at least one link take part in the rounds; every other
-    node is its own component and is labelled directly.
-    """
-    checkpoint_root(nodes.sparkSession)
-    linked = edges.select(group, F.col("src").alias(node)).distinct()
-    labels = linked.select(group, node, F.col(node).alias("label")).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
-        via_edges = (edges.join(labels.withColumnRenamed(node, "dst").withColumnRenamed("label", "_l"),
-                                [group, "dst"], "inner")
-                     .select(group, F.col("src").alias(node), "_l"))
-        candidates = labels.select(group, node, F.col("label").alias("_l")).unionByName(via_edges)
-        propagated = candidates.groupBy(group, node).agg(F.min("_l").alias("label"))
-        parents = propagated.select(group, F.col(node).alias("label"), F.col("label").alias("_pl"))
-        jumped = (propagated.join(parents, [group, "label"], "left")
-                  .select(group, node, F.least(F.col("label"), F.coalesce("_pl", "label")).alias("label"))
-                  .checkpoint(eager=True))
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), [group, node], "inner")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
-    alone = (nodes.select(group, node).distinct().join(linked, [group, node], "left_anti")
-             .select(group, node, F.col(node).alias("label")))
-    return labels.unionByName(alone)
-
-
 def cluster_points(points: DataFrame, group: str, node: str, link_m: float) -> DataFrame:
     """``points`` with ``cluster_id`` (smallest node of its component) and ``size`` (its points)."""
-    checkpoint_root(points.sparkSession)
-    edges = link_pairs(points, group, node, link_m).checkpoint(eager=True)
-    labels = component_labels(points.select(group, node), edges, group, node)
-    with_label = points.join(labels, [group, node], "inner").withColumnRenamed("label", "cluster_id")
+    links = link_pairs(points, group, node, link_m).select(
+        F.struct(F.col(group).alias("g"), F.col("src").alias("n")).alias("a"),
+        F.struct(F.col(group).alias("g"), F.col("dst").alias("n")).alias("b"))
+    labels = connected_components(links).select(
+        F.col("node.g").alias(group), F.col("node.n").alias(node), F.col("component.n").alias("cluster_id"))
+    with_label = (points.join(labels, [group, node], "left")
+                  .withColumn("cluster_id", F.coalesce("cluster_id", node)))
     sizes = with_label.groupBy(group, "cluster_id").agg(F.count(F.lit(1)).alias("size"))
     return with_label.join(sizes, [group, "cluster_id"], "inner")

@@ -1,9 +1,12 @@
 """Site clusters equal connected components found by union-find."""
 
+import random
+
 import brute
 from conftest import folders
 from sitelens.jobs import locations
 from sitelens.operators.clusters import cluster_points
+from sitelens.operators.components import connected_components
 
 
 def _components(points, link_m):
@@ -37,6 +40,17 @@ def test_chain_of_points(spark):
     assert got["s5"] == ("s0", 6) and got["far"] == ("far", 1)
 
 
+def test_long_chains_in_any_id_order(spark):
+    # 400 links in a row: ids ascending, shuffled, and zigzag from both ends.
+    order = list(range(400))
+    shuffled = random.Random(3).sample(order, 400)
+    zigzag = [x for i in range(200) for x in (i, 399 - i)]
+    for chain in (order, shuffled, zigzag):
+        links = spark.createDataFrame(list(zip(chain, chain[1:])) + [(1000, 1001), (5, 5)], "a long, b long")
+        got = {r.node: r.component for r in connected_components(links).collect()}
+        assert got == {**dict.fromkeys(order, 0), 1000: 1000, 1001: 1000}
+
+
 def test_site_clusters_on_records(spark):
     for folder in folders(("sf0.01", "odd")):
         recs = brute.records(folder)
