@@ -151,6 +151,15 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "character_distance", "word_distance")
 
 
+def good_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that pass the rules, as they are."""
+    whole = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"))
+    # A filter moves below columns that are computed from the row alone, and would then work out
+    # every count again for each word; a row number keeps it above them.
+    numbered = quality(whole, "row").withColumn("number", F.monotonically_increasing_id())
+    return numbered.where("kept and number >= 0").select("row.*")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     return quality(read_text_table(spark, folder, "documents"))

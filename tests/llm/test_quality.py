@@ -3,7 +3,7 @@
 import math
 import re
 
-from sitelens.llm.quality import REFERENCES, document_quality, quality
+from sitelens.llm.quality import REFERENCES, document_quality, good_documents, quality
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -59,6 +59,10 @@ def test_counts_and_verdicts(spark):
     assert got[4].kept and got[len(TEXTS)].kept
     assert not got[12].kept and not got[13].kept and not got[12].base_failed and not got[13].base_failed
     assert quality(docs.where("doc_id < 0")).count() == 0
+    kept = good_documents(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted(
+        (i, t) for i, t in enumerate([*TEXTS, PROSE]) if got[i].kept)
 
 
 def test_documents(spark, data_root):
