@@ -12,17 +12,31 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
 #: Words that a lexicon keeps; beyond these it starts anew, so its memory stays bounded.
 MAX_WORDS = 1 << 20
 #: Bytes of text that are worked on at a time, or one text if that is longer.
 SLICE_BYTES = 8 << 20
+#: Words encoded in one call.
+JOINED = 100
+
+
+#: Words in some order, all their integers in a row, and how many each word has.
+Entries = tuple[list[str], np.ndarray, np.ndarray]
+
+
+def entries(words: Sequence[str], results: Sequence[Sequence[int]]) -> Entries:
+    """Entries from one sequence of integers per word."""
+    flat = [np.asarray(r, np.int32) for r in results]
+    return (list(words), np.concatenate([np.zeros(0, np.int32), *flat]),
+            np.fromiter(map(len, flat), np.int64, len(flat)))
 
 
 class Lexicon:
-    """``compute`` gives the integers of each word of a list."""
+    """``compute`` gives the entries of a list of words."""
 
-    def __init__(self, compute: Callable[[list[str]], list[Sequence[int]]]):
+    def __init__(self, compute: Callable[[list[str]], Entries]):
         self.compute = compute
         self._clear()
 
@@ -31,22 +45,26 @@ class Lexicon:
         self.values = np.zeros(0, np.int32)
         self.starts = np.zeros(1, np.int64)
 
-    def add(self, words: list[str], results: list[Sequence[int]]) -> None:
-        """Enter words that are not there yet, with their integers."""
-        sizes = np.fromiter(map(len, results), np.int64, len(results))
+    def add(self, words: list[str], values: np.ndarray, sizes: np.ndarray) -> None:
+        """Enter words that are not there yet."""
         self.rows.update(zip(words, range(len(self.rows), len(self.rows) + len(words))))
-        self.values = np.concatenate([self.values, *(np.asarray(r, np.int32) for r in results)])
+        self.values = np.concatenate([self.values, values])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
 
+    def _rows_of(self, words: list[str]) -> np.ndarray:
+        return np.array([self.rows.get(w, -1) for w in words], np.int64)
+
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The integers of all words in a row, and where each word's begin (with the end of the last)."""
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.rows) + len(distinct) > MAX_WORDS:
             self._clear()
-        if missing := [w for w in distinct if w not in self.rows]:
-            self.add(missing, self.compute(missing))
-        row = np.fromiter(map(self.rows.__getitem__, distinct), np.int64, len(distinct))
+        row = self._rows_of(distinct)
+        if len(missing := np.flatnonzero(row < 0)):
+            new = [distinct[i] for i in missing]
+            self.add(*self.compute(new))
+            row[missing] = self._rows_of(new)
         row = row[coded.indices.to_numpy(zero_copy_only=False)]
         sizes = self.starts[row + 1] - self.starts[row]
         ends = np.cumsum(sizes)
@@ -54,6 +72,35 @@ class Lexicon:
         return self.values[index], np.concatenate([[0], ends])
 
 
+def joined_entries(tokenizer: Tokenizer, words: list[str], plain: Callable[[str], bool], lead: str, between: str,
+                   begins: Callable[[np.ndarray], np.ndarray], alone: Callable[[str], str]) -> Entries:
+    """Entries with the ids of words, most of them encoded many at a time.
+
+    Words for which ``plain`` holds are joined by ``between`` after ``lead``, and
+    ``begins`` tells at which ids a word begins.  Where the number of words does not
+    come out, and for all other words, the text ``alone`` of a word is encoded by itself.
+    """
+    some = [w for w in words if plain(w)]
+    groups = [some[i:i + JOINED] for i in range(0, len(some), JOINED)]
+    rest = [w for w in words if not plain(w)]
+    order, values, sizes = [], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for group, whole in zip(groups, tokenizer.encode_batch_fast(
+            [lead + between.join(g) for g in groups], add_special_tokens=False)):
+        ids = np.array(whole.ids, np.int32)
+        at = np.flatnonzero(begins(ids))
+        if len(at) == len(group) and at[0] == 0:
+            order += group
+            values.append(ids)
+            sizes.append(np.diff(at, append=len(ids)))
+        else:
+            rest += group
+    for word, whole in zip(rest, tokenizer.encode_batch_fast([alone(w) for w in rest], add_special_tokens=False)):
+        order.append(word)
+        values.append(np.array(whole.ids, np.int32))
+        sizes.append(np.array([len(whole.ids)]))
+    return order, np.concatenate(values), np.concatenate(sizes)
+
+
 def slices(batch: pa.RecordBatch, sizes: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """``batch`` in consecutive parts whose ``sizes`` add up to about ``most``; a null size counts as 0."""
     part = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False), dtype=np.int64) // most

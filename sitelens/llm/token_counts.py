@@ -95,7 +95,8 @@ def as_lists(texts: pa.Array) -> pa.ListArray:
 @lru_cache(maxsize=2)
 def _lexicon(vocabulary: Vocabulary) -> Lexicon:
     counter = Counter(vocabulary)
-    return Lexicon(lambda words: [[counter.count(SPACE + w.replace(" ", SPACE))] for w in words])
+    count = lambda words: np.array([counter.count(SPACE + w.replace(" ", SPACE)) for w in words], np.int32)
+    return Lexicon(lambda words: (words, count(words), np.ones(len(words), np.int64)))
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:

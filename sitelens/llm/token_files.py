@@ -18,7 +18,6 @@ document is read without expanding its block.
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -29,17 +28,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitelens.llm.lexicon import Lexicon, lists, row_bounds, slices
+from sitelens.llm.lexicon import Entries, Lexicon, joined_entries, lists, row_bounds, slices
 from sitelens.llm.tables import read_text_table
-from sitelens.llm.word_bpe import JOINED, load_tokenizer, tokenizer_definition
+from sitelens.llm.word_bpe import load_tokenizer, tokenizer_definition
 from sitelens.session import fresh_dir
 
 END_ID = 0
 BLOCK_IDS = 1 << 20
 #: Times that frequent pairs are replaced, and how often a pair must occur in its block.
-PASSES = 8
+PASSES = 4
 LEAST_COUNT = 16
-BINS = 1 << 20
+BINS = 1 << 18
+MIX = np.int64(0x1E3779B97F4A7C15)
 
 BLOCK_SCHEMA = ("part int, first long, doc_ids array<long>, ends array<int>, left array<int>, right array<int>, "
                 "lengths array<int>, symbols array<int>, vocabulary int")
@@ -60,26 +60,30 @@ def compress(ids: np.ndarray, vocabulary: int) -> Grammar:
     for _ in range(PASSES):
         if len(symbols) < 2:
             break
-        # A frequent pair fills its bin, so only pairs in full bins are counted exactly.
-        bins = ((symbols[:-1].astype(np.uint32) * np.uint32(2654435761)) ^ symbols[1:].astype(np.uint32)) % BINS
+        # Pairs are counted in bins; one pair stands for its bin, others in it wait for the next pass.
+        pairs = symbols[:-1].astype(np.int64) << 32 | symbols[1:]
+        bins = (pairs * MIX >> 40) % BINS
+        stands = np.zeros(BINS, np.int64)
+        stands[bins] = pairs
         at = np.flatnonzero((np.bincount(bins, minlength=BINS) >= LEAST_COUNT)[bins])
-        pairs, which, counts = np.unique(symbols[at].astype(np.int64) << 32 | symbols[at + 1],
-                                         return_inverse=True, return_counts=True)
-        at, which = at[counts[which] >= LEAST_COUNT], which[counts[which] >= LEAST_COUNT]
+        at = at[stands[bins[at]] == pairs[at]]
+        at = at[(np.bincount(bins[at], minlength=BINS) >= LEAST_COUNT)[bins[at]]]
         if not len(at):
             break
         # Of pairs that overlap in a row, every other one is replaced.
         opens = np.diff(at, prepend=-2) > 1
         place = np.arange(len(at))
-        chosen = (place - np.maximum.accumulate(np.where(opens, place, 0))) % 2 == 0
-        used, which = np.unique(which[chosen], return_inverse=True)
-        a, b = (pairs[used] >> 32).astype(np.int32), pairs[used].astype(np.int32)
+        at = at[(place - np.maximum.accumulate(np.where(opens, place, 0))) % 2 == 0]
+        used = np.flatnonzero(np.bincount(bins[at], minlength=BINS))
+        rule = np.zeros(BINS, np.int32)
+        rule[used] = np.arange(len(used))
+        a, b = (stands[used] >> 32).astype(np.int32), stands[used].astype(np.int32)
         size = lambda s: np.where(s < vocabulary, 1, np.append(lengths, 0)[np.maximum(s - vocabulary, -1)])
         first = vocabulary + len(left)
         new = (size(a) + size(b)).astype(np.int32)
         left, right, lengths = np.append(left, a), np.append(right, b), np.append(lengths, new)
-        symbols[at[chosen]] = first + which
-        symbols = np.delete(symbols, at[chosen] + 1)
+        symbols[at] = first + rule[bins[at]]
+        symbols = np.delete(symbols, at + 1)
     return Grammar(vocabulary, left, right, lengths, symbols)
 
 
@@ -104,23 +108,11 @@ def expand(grammar: Grammar, start: int = 0, end: int | None = None) -> np.ndarr
 CUT_CHANGES_IDS = r" [\s\x1c-\x1f\x{85}\x{a0}]|^ | $|\x00| [^\x21-\x{1fff}]"
 
 
-def encode_chunks(definition: str, chunks: list[str]) -> list[np.ndarray]:
+def encode_chunks(definition: str, chunks: list[str]) -> Entries:
     """Ids of chunks; they follow a space in their text, but for those marked with a zero character."""
-    tokenizer = load_tokenizer(definition)
     opens_word = _space_tokens(definition)
-    spaced = [c for c in chunks if c[:1] != "\0"]
-    groups = [spaced[i:i + JOINED] for i in range(0, len(spaced), JOINED)]
-    found = {}
-    for group, whole in zip(groups, tokenizer.encode_batch_fast(
-            [" " + " ".join(g) for g in groups], add_special_tokens=False)):
-        ids = np.array(whole.ids, np.int32)
-        cuts = np.flatnonzero(opens_word[ids])
-        if len(cuts) == len(group) and cuts[0] == 0:
-            found.update(zip(group, np.split(ids, cuts[1:])))
-    alone = [c for c in chunks if c not in found]
-    found.update(zip(alone, (np.array(e.ids, np.int32) for e in tokenizer.encode_batch_fast(
-        [c[1:] if c[:1] == "\0" else " " + c for c in alone], add_special_tokens=False))))
-    return [found[c] for c in chunks]
+    return joined_entries(load_tokenizer(definition), chunks, lambda c: c[:1] != "\0", " ", " ",
+                          lambda ids: opens_word[ids], lambda c: c[1:] if c[:1] == "\0" else " " + c)
 
 
 @lru_cache(maxsize=2)
@@ -191,41 +183,35 @@ def write_token_files(docs: DataFrame, definition: str, path: str, id_col: str =
 
 
 def read_documents(blocks: DataFrame) -> DataFrame:
-    """(doc_id, start, ids) of every document; ``start`` counts the ids of all documents before it."""
-    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = {name: batch[name][i] for name in batch.schema.names}
-                array = lambda name: row[name].values.to_numpy()
-                ids = expand(Grammar(row["vocabulary"].as_py(), *map(array, ("left", "right", "lengths", "symbols"))))
-                bounds = np.append(0, array("ends"))
-                yield pa.RecordBatch.from_arrays(
-                    [row["doc_ids"].values, pa.array(np.full(len(bounds) - 1, row["part"].as_py()), pa.int32()),
-                     pa.array(row["first"].as_py() + bounds[:-1], pa.int64()), lists(ids, bounds)],
-                    ["doc_id", "part", "first", "ids"])
+    """(doc_id, start, ids) of every document.
 
-    last = F.element_at("ends", -1)
+    ``start`` counts the ids of all documents before it; ``ids`` are raw, as
+    little-endian unsigned 32-bit integers.
+    """
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = blocks.groupBy("part").agg(F.sum(last.cast("long")).alias("n")).select(
+    parts = blocks.groupBy("part").agg(F.sum(F.element_at("ends", -1).cast("long")).alias("n")).select(
         "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    found = blocks.mapInArrow(documents, "doc_id long, part int, first long, ids array<int>")
-    return found.join(parts, "part").select("doc_id", (F.col("offset") + F.col("first")).alias("start"), "ids")
+    offsets = {r.part: r.offset for r in parts.collect()}  # as many as the table was written by tasks
 
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                array = lambda name: batch[name][i].values.to_numpy()
+                ids = expand(Grammar(batch["vocabulary"][i].as_py(),
+                                     *map(array, ("left", "right", "lengths", "symbols"))))
+                bounds = np.append(0, array("ends"))
+                raw = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [
+                    None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])
+                start = offsets[batch["part"][i].as_py()] + batch["first"][i].as_py() + bounds[:-1]
+                yield pa.RecordBatch.from_arrays([batch["doc_ids"][i].values, pa.array(start, pa.int64()), raw],
+                                                 ["doc_id", "start", "ids"])
 
-def ids_crc32(ids: F.col) -> F.col:
-    """CRC-32 of ids as little-endian unsigned 32-bit integers."""
-    @F.arrow_udf("long")
-    def checked(column: pa.Array) -> pa.Array:
-        bounds = row_bounds(column)
-        raw = column.flatten().to_numpy().astype("<u4")
-        return pa.array([zlib.crc32(raw[a:b].tobytes()) for a, b in zip(bounds, bounds[1:])], pa.int64())
-
-    return checked(ids)
+    return blocks.mapInArrow(documents, "doc_id long, start long, ids binary")
 
 
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Place, length and checksum of every document's ids, as read back from the files."""
     blocks = write_token_files(read_text_table(spark, folder, "documents"), tokenizer_definition("byte_bpe_50k.json"),
                                fresh_dir(spark, "token_files"))
-    return read_documents(blocks).select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"),
-                                         ids_crc32(F.col("ids")).alias("ids_crc32"))
+    return read_documents(blocks).select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                                         F.crc32("ids").alias("ids_crc32"))

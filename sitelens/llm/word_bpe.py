@@ -31,14 +31,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from sitelens.llm.lexicon import Lexicon, lists, row_bounds, slices
+from sitelens.llm.lexicon import Entries, Lexicon, entries, joined_entries, lists, row_bounds, slices
 from sitelens.llm.tables import WHITE_SPACE, read_text_table
 from sitelens.session import staged
 
 TABLE_SHARE = 1 << 20
 MAX_TABLE_WORD_BYTES = 64
-#: Words encoded in one call, with a word between them that no other word's ids hold.
-JOINED = 100
+#: A word whose id no word without it has.
 MARK = "\x01"
 
 
@@ -52,23 +51,17 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def encode_words(definition: str, words: list[str]) -> list[np.ndarray]:
-    """The ids of each word."""
+def encode_words(definition: str, words: list[str]) -> Entries:
+    """The ids of words.  In a call for many, each word follows a mark; the mark's id is dropped again."""
     tokenizer = load_tokenizer(definition)
     mark = tokenizer.encode(MARK, add_special_tokens=False).ids
-    plain = [w for w in words if MARK not in w]
-    groups = [plain[i:i + JOINED] for i in range(0, len(plain), JOINED)]
-    found = {}
-    for group, whole in zip(groups, tokenizer.encode_batch_fast(
-            [f" {MARK} ".join(g) for g in groups], add_special_tokens=False)):
-        ids = np.array(whole.ids, np.int32)
-        cuts = np.flatnonzero(ids == mark[0])
-        if len(mark) == 1 and len(cuts) == len(group) - 1:
-            found.update(zip(group, (ids[a + 1:b] for a, b in zip([-1, *cuts], [*cuts, len(ids)]))))
-    alone = [w for w in words if w not in found]
-    found.update(zip(alone, (np.array(e.ids, np.int32)
-                             for e in tokenizer.encode_batch_fast(alone, add_special_tokens=False))))
-    return [found[w] for w in words]
+    order, values, sizes = joined_entries(
+        tokenizer, words, lambda w: len(mark) == 1 and MARK not in w, f"{MARK} ", f" {MARK} ",
+        lambda ids: ids == mark[0], lambda w: f"{MARK} {w}" if len(mark) == 1 else w)
+    if len(mark) == 1:
+        values = np.delete(values, np.cumsum(sizes) - sizes)
+        sizes = sizes - 1
+    return order, values, sizes
 
 
 @lru_cache(maxsize=2)
@@ -92,8 +85,9 @@ def word_table(docs: DataFrame, definition: str, text_col: str = "text",
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = encode_words(shared.value, batch["word"].to_pylist())
-            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(ids, pa.list_(pa.int32()))], ["word", "ids"])
+            words, ids, sizes = encode_words(shared.value, batch["word"].to_pylist())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(words, pa.string()), lists(ids, np.append(0, np.cumsum(sizes)))], ["word", "ids"])
 
     return frequent.select("word").mapInArrow(encoded, "word string, ids array<int>").toArrow()
 
@@ -115,7 +109,7 @@ def encode(docs: DataFrame, definition: str, text_col: str = "text") -> DataFram
         definition, words, ids = shared.value
         lexicon = _lexicon(definition)
         if missing := [i for i, word in enumerate(words) if word not in lexicon.rows]:
-            lexicon.add([words[i] for i in missing], [ids[i] for i in missing])
+            lexicon.add(*entries([words[i] for i in missing], [ids[i] for i in missing]))
         for batch in batches:
             for part in slices(batch, pc.binary_length(batch[text_col])):
                 split = pc.ascii_split_whitespace(pc.fill_null(part[text_col], ""))

@@ -41,7 +41,8 @@ def test_odd_texts(spark, tmp_path):
     docs = spark.createDataFrame([(i, t, "x") for i, t in reversed(rows)], "doc_id long, text string, id string")
     definition = tokenizer_definition("byte_bpe_50k.json")
     blocks = write_token_files(docs, definition, str(tmp_path / "ids"))
-    _check(spark, docs, rows, sorted((r.doc_id, r.start, r.ids) for r in read_documents(blocks).collect()))
+    _check(spark, docs, rows, sorted(
+        (r.doc_id, r.start, np.frombuffer(r.ids, "<u4").tolist()) for r in read_documents(blocks).collect()))
     assert read_documents(write_token_files(docs.limit(0), definition, str(tmp_path / "none"))).count() == 0
 
 
