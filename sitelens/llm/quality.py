@@ -116,10 +116,9 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         _characters_of(F.col("marks"), r"[^\p{Lu}]+").alias("upper"),
         _characters_of(F.col("marks"), r"[^\p{Nd}]+").alias("digits"),
         _characters_of(F.col("marks"), r"[\p{L}\p{M}\p{Nd}]+").alias("others"),
-        F.when(F.size("words") >= WINDOW, F.transform(
-            F.sequence(F.lit(0), F.size("words") - WINDOW),
-            lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(WINDOW)]))).otherwise(
-            F.array().cast("array<long>")).alias("hashes"),
+        # The hash of the window that begins at each word; the last few words begin none.
+        F.slice(F.transform("words", lambda w, i: F.xxhash64(w, *[F.get("words", i + k) for k in range(1, WINDOW)])),
+                F.lit(1), F.greatest(F.lit(0), F.size("words") - WINDOW + 1)).alias("hashes"),
         F.filter("words", lambda w: w.isin(common)).alias("common"))
     counted = counted.select("*", *[(F.size("common") - F.size(F.array_remove("common", w))).cast("double")
                                     .alias(f"word_{i}") for i, w in enumerate(common)])
