@@ -15,9 +15,9 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Words that a lexicon keeps; beyond these it starts anew, so its memory stays bounded.
-MAX_WORDS = 1 << 20
+MAX_WORDS = 1 << 19
 #: Bytes of text that are worked on at a time, or one text if that is longer.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 #: Words encoded in one call.
 JOINED = 100
 

@@ -35,7 +35,7 @@ from sitelens.llm.lexicon import Entries, Lexicon, entries, joined_entries, list
 from sitelens.llm.tables import WHITE_SPACE, read_text_table
 from sitelens.session import staged
 
-TABLE_SHARE = 1 << 20
+TABLE_SHARE = 1 << 18
 MAX_TABLE_WORD_BYTES = 64
 #: A word whose id no word without it has.
 MARK = "\x01"
