@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Words that a lexicon keeps; beyond these it starts anew, so its memory stays bounded.
-MAX_WORDS = 1 << 19
+MAX_WORDS = 3 << 17
 #: Bytes of text that are worked on at a time, or one text if that is longer.
 SLICE_BYTES = 4 << 20
 #: Words encoded in one call.
@@ -108,6 +108,7 @@ def slices(batch: pa.RecordBatch, sizes: pa.Array, most: int = SLICE_BYTES) -> I
     for start, end in zip(cuts, cuts[1:]):
         if end > start:
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()  # workers outlive their tasks
 
 
 def row_bounds(column: pa.ListArray) -> np.ndarray:

@@ -20,7 +20,7 @@ are as many as the tokenizer has, in the same way.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -41,6 +41,10 @@ MAX_TABLE_WORD_BYTES = 64
 MARK = "\x01"
 
 
+#: What a task does with its batches.
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
 @lru_cache(maxsize=2)
 def load_tokenizer(definition: str) -> Tokenizer:
     """The tokenizer of a JSON definition, without truncation or padding; kept for later tasks."""
@@ -92,13 +96,8 @@ def word_table(docs: DataFrame, definition: str, text_col: str = "text",
     return frequent.select("word").mapInArrow(encoded, "word string, ids array<int>").toArrow()
 
 
-def encode(docs: DataFrame, definition: str, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``ids`` in place of the text column; null texts count as empty.
-
-    ``definition`` is the JSON text of a tokenizer that encodes the words of a
-    text, separated by white space, one by one.  Repeated rows are encoded
-    like any other.
-    """
+def _encoder(docs: DataFrame, definition: str, text_col: str) -> tuple[Step, StructType]:
+    """The step that encodes batches of ``docs``, and the schema of its result."""
     sc = docs.sparkSession.sparkContext
     table = word_table(docs, definition, text_col)
     shared = sc.broadcast((definition, table["word"].to_pylist(), table["ids"].to_pylist()))
@@ -117,21 +116,17 @@ def encode(docs: DataFrame, definition: str, text_col: str = "text") -> DataFram
                 yield pa.RecordBatch.from_arrays(
                     [*(part[f.name] for f in others), lists(values, starts[row_bounds(split)])], schema.names)
 
-    return docs.select(*(f.name for f in others), text_col).mapInArrow(encoded, schema)
+    return encoded, schema
 
 
-def decode(encoded: DataFrame, definition: str, ids_col: str = "ids") -> DataFrame:
-    """``encoded`` with the decoded text in a new column ``decoded``.
-
-    For tokenizers without a decoder of their own, whose text is the pieces with
-    a space between them.  Null ids give a null text.
-    """
+def _decoder(spark: SparkSession, before: StructType, definition: str, ids_col: str) -> tuple[Step, StructType]:
+    """The step that decodes batches of schema ``before``, and the schema of its result."""
     tokenizer = load_tokenizer(definition)
     if tokenizer.decoder is not None:
         raise ValueError("the tokenizer has a decoder of its own")
-    pieces = encoded.sparkSession.sparkContext.broadcast(
+    pieces = spark.sparkContext.broadcast(
         [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())])
-    others = [f for f in encoded.schema.fields if f.name != "decoded"]
+    others = [f for f in before.fields if f.name != "decoded"]
     schema = StructType([*others, StructField("decoded", StringType())])
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +138,35 @@ def decode(encoded: DataFrame, definition: str, ids_col: str = "ids") -> DataFra
                 text = pc.if_else(ids.is_valid(), pc.binary_join(found, " "), None)
                 yield pa.RecordBatch.from_arrays([*(part[f.name] for f in others), text], schema.names)
 
-    return encoded.mapInArrow(decoded, schema)
+    return decoded, schema
+
+
+def encode(docs: DataFrame, definition: str, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``ids`` in place of the text column; null texts count as empty.
+
+    ``definition`` is the JSON text of a tokenizer that encodes the words of a
+    text, separated by white space, one by one.  Repeated rows are encoded
+    like any other.
+    """
+    step, schema = _encoder(docs, definition, text_col)
+    return docs.mapInArrow(step, schema)
+
+
+def decode(encoded: DataFrame, definition: str, ids_col: str = "ids") -> DataFrame:
+    """``encoded`` with the decoded text in a new column ``decoded``.
+
+    For tokenizers without a decoder of their own, whose text is the pieces with
+    a space between them.  Null ids give a null text.
+    """
+    step, schema = _decoder(encoded.sparkSession, encoded.schema, definition, ids_col)
+    return encoded.mapInArrow(step, schema)
+
+
+def round_trip(docs: DataFrame, definition: str, text_col: str = "text") -> DataFrame:
+    """``docs`` encoded and decoded again by the same Python workers, with both ``ids`` and ``decoded``."""
+    to_ids, schema = _encoder(docs, definition, text_col)
+    to_text, schema = _decoder(docs.sparkSession, schema, definition, "ids")
+    return docs.mapInArrow(lambda batches: to_text(to_ids(batches)), schema)
 
 
 def tokenizer_definition(name: str, folder: str | None = None) -> str:
@@ -154,7 +177,7 @@ def tokenizer_definition(name: str, folder: str | None = None) -> str:
 
 def encoding_digests(docs: DataFrame, definition: str) -> DataFrame:
     """Token count and SHA-256 of the ids and of the decoded text, for every row of ``docs``."""
-    coded = decode(encode(docs.select("doc_id", "text"), definition), definition)
+    coded = round_trip(docs.select("doc_id", "text"), definition)
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
