@@ -165,6 +165,18 @@ def locations_per_city(spark: SparkSession, folder: str) -> DataFrame:
     return per_line.join(lines, "line_no", "left").select("line_no", "city", "locations", "companies")
 
 
+def locations_per_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Locations and companies per state of the searched city line, as it is written there.
+
+    A record counts for the city whose search found it.  Lines without a state,
+    and records of lines that are not in the city file, form one group.
+    """
+    lines = scan_cities_delimited(Tables(spark, folder).city_lines).select("line_no", "state")
+    per_keyword = _records(spark, folder).groupBy("line_no", "keyword").agg(F.count(F.lit(1)).alias("n"))
+    return per_keyword.join(lines, "line_no", "left").groupBy("state").agg(
+        F.sum("n").alias("locations"), F.count_distinct("keyword").alias("companies"))
+
+
 def company_city_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per searched keyword: cities searched, cities with a location, and their share."""
     options = LocationOptions()

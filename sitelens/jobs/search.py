@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitelens.functions.text import normalize_keyword, tokens
 from sitelens.operators import locations as L
 from sitelens.operators import search as S
 from sitelens.operators.approx import approx_quantiles_per_key
@@ -134,3 +135,17 @@ def approx_distance_quantiles(spark: SparkSession, folder: str,
     pairs = radius_join(spark, folder, radius_m)
     q = approx_quantiles_per_key(pairs, "line_no", "distance_m", (0.5, 0.9))
     return q.select("line_no", "n", F.col("q_0").alias("p50_m"), F.col("q_1").alias("p90_m"))
+
+
+def keyword_token_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """How many corpus places and how many keywords have each keyword token.
+
+    A token that many places share makes the corpus search of its keywords expensive.
+    """
+    t = Tables(spark, folder)
+    keywords = t.company_listing.select(normalize_keyword("company_name").alias("keyword")).distinct()
+    per_token = lambda df, name, column: (
+        df.select(F.explode(F.array_distinct(tokens(name))).alias("token"))
+        .groupBy("token").agg(F.count(F.lit(1)).alias(column)))
+    return (per_token(keywords, "keyword", "keywords").join(per_token(t.places, "name", "places"), "token", "left")
+            .select("token", F.coalesce("places", F.lit(0).cast("long")).alias("places"), "keywords"))
