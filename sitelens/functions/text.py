@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 # separators, the information separators U+001C..U+001F and NEXT LINE U+0085.
 WHITESPACE_CLASS = r"[\s\p{Z}\x{1c}-\x{1f}\x{85}]"
 
-# Characters a search keyword may keep besides letters and digits.
-KEYWORD_EXTRA_CHARACTERS = "_., -"
-
 # Letters, digits and underscore in the Unicode sense.
 WORD_CHARACTER_CLASS = r"[\p{L}\p{N}_]"
 

@@ -10,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.functions.text import unquote
+from sitelens.functions.text import normalize_keyword, unquote
 from sitelens.operators import locations as L
 from sitelens.operators.clusters import cluster_points
 from sitelens.operators.search import within_radius
-from sitelens.operators.sizing import broadcast_if_small
 from sitelens.plans.locations import (AS_CODED, LocationOptions, filter_funnel as _filter_funnel, materialize,
                                       record_quarantine, records_from_staged, response_hits,
                                       searched_keywords, staged_hits, undeduped_records)
@@ -30,9 +29,14 @@ CLUSTER_LINK_M = 100.0
 
 def _staged(spark: SparkSession, folder: str, options: LocationOptions = LocationOptions()) -> DataFrame:
     t = Tables(spark, folder)
-    hits, _ = response_hits(t.search_responses, options)
-    details = latest_details(scan_detail_responses(t.detail_responses))
-    return materialize(staged_hits(materialize(hits), details, t.denied_types, options))
+    return _staged_rows(t.search_responses, t.detail_responses, t.denied_types, options)
+
+
+def _staged_rows(searches: DataFrame, details: DataFrame, denied_types: DataFrame,
+                 options: LocationOptions = LocationOptions()) -> DataFrame:
+    hits, _ = response_hits(searches, options)
+    latest = latest_details(scan_detail_responses(details))
+    return materialize(staged_hits(materialize(hits), latest, denied_types, options))
 
 
 def _keywords(spark: SparkSession, folder: str, options: LocationOptions = LocationOptions()) -> DataFrame:
@@ -151,7 +155,6 @@ def denied_type_drops(spark: SparkSession, folder: str) -> DataFrame:
     dropped = staged.where(F.col("matched") & F.col("open") & F.col("denied"))
     types = dropped.select("place_id", F.explode(F.array_distinct("d_types")).alias("type_name"))
     denied = Tables(spark, folder).denied_types.select("type_name").distinct()
-    denied, _ = broadcast_if_small(denied)
     return (types.join(denied, "type_name", "inner")
             .groupBy("type_name")
             .agg(F.count_distinct("place_id").alias("places"), F.count(F.lit(1)).alias("hits")))
@@ -226,3 +229,35 @@ def site_clusters(spark: SparkSession, folder: str, link_m: float = CLUSTER_LINK
     records = _records(spark, folder).select("keyword", "place_id", "line_no", "hit_rank", "lat", "lon")
     clustered = cluster_points(records, "keyword", "place_id", link_m)
     return clustered.select("keyword", "place_id", "line_no", "hit_rank", "cluster_id", "size")
+
+
+def company_site_register(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listed company row with the located sites of its keyword.
+
+    Companies that normalise to the same keyword each get all of its sites.
+    """
+    listed = Tables(spark, folder).company_listing.where(F.col("company_name").isNotNull()).select(
+        "company_id", "company_name", "country", "sector", "ticker", normalize_keyword("company_name").alias("keyword"))
+    sites = _records(spark, folder).select("keyword", "place_id", "resultName", "lat", "lon", "vicinity")
+    return listed.join(sites, "keyword", "inner").drop("keyword")
+
+
+def site_changes(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """Sites that companies gained or lost in the last ``days`` days of the response logs.
+
+    Compares the locations from all responses with those from the responses
+    fetched up to the cut-off.  A site is a keyword and a coordinate pair.
+    """
+    t = Tables(spark, folder)
+    fetched = t.search_responses.select("fetched_at").unionAll(t.detail_responses.select("fetched_at"))
+    cutoff = fetched.agg(F.max("fetched_at") - F.make_dt_interval(F.lit(int(days)))).scalar()
+    old = F.col("fetched_at") <= cutoff
+
+    def sites(staged: DataFrame, name: str) -> DataFrame:
+        return records_from_staged(staged).select("keyword", "lat", "lon", F.col("place_id").alias(name))
+
+    before = sites(_staged_rows(t.search_responses.where(old), t.detail_responses.where(old), t.denied_types), "_before")
+    both = before.join(sites(_staged(spark, folder), "_after"), ["keyword", "lat", "lon"], "full_outer")
+    return both.where(F.col("_before").isNull() | F.col("_after").isNull()).select(
+        "keyword", "lat", "lon", F.when(F.col("_before").isNull(), "gained").otherwise("lost").alias("change"),
+        F.coalesce("_after", "_before").alias("place_id"))

@@ -63,24 +63,24 @@ def hit_name_scores(spark: SparkSession, folder: str) -> DataFrame:
 def match_threshold_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Hits and keywords surviving each scorer at every threshold 0..100.
 
-    Scores are integers 0..100, so per scorer a histogram of hit scores and
-    one of each keyword's best score (both at most 101 rows) give every
-    threshold by a running sum: a hit survives threshold t when its score
+    Hits are counted per keyword and name, and each such pair is scored once.
+    Scores are integers 0..100, so per scorer a histogram of hit scores and of
+    each keyword's best score gives every threshold by a running sum: a hit survives threshold t when its score
     exceeds t.
     """
-    scored = score_pairs(usable_hits(spark, folder), "keyword", "name", SCORERS)
-    stacked = scored.select("keyword", F.explode(F.array(*[
+    pairs = usable_hits(spark, folder).groupBy("keyword", "name").agg(F.count(F.lit(1)).alias("n"))
+    scored = add_scores(pairs, "keyword", "name", SCORERS)
+    per_keyword = scored.select("keyword", "n", F.explode(F.array(*[
         F.struct(F.lit(s).alias("scorer"), F.col(s).alias("score")) for s in SCORERS])).alias("s")
-    ).select("keyword", "s.scorer", "s.score")
-    hit_hist = stacked.groupBy("scorer", "score").agg(F.count(F.lit(1)).alias("n_hits"))
-    best = stacked.groupBy("scorer", "keyword").agg(F.max("score").alias("score"))
-    kw_hist = best.groupBy("scorer", "score").agg(F.count(F.lit(1)).alias("n_keywords"))
+    ).groupBy("s.scorer", "keyword", "s.score").agg(F.sum("n").alias("n"))
+    # A keyword has at most 101 scores, so these window groups are small.
+    best = F.max("score").over(Window.partitionBy("scorer", "keyword"))
+    found = per_keyword.withColumn("_best", best).groupBy("scorer", "score").agg(
+        F.sum("n").alias("n_hits"), F.count_if(F.col("score") == F.col("_best")).alias("n_keywords"))
     grid = (spark.range(0, 101).select(F.col("id").cast("int").alias("score"))
             .select(F.explode(F.array(*[F.lit(s) for s in SCORERS])).alias("scorer"), "score"))
-    # Both histograms have at most 4 x 101 rows: scores are integers 0..100.
-    hist = (grid.join(F.broadcast(hit_hist), ["scorer", "score"], "left")
-            .join(F.broadcast(kw_hist), ["scorer", "score"], "left")
-            .fillna(0, ["n_hits", "n_keywords"]))
+    # At most 4 x 101 rows: scores are integers 0..100.
+    hist = grid.join(F.broadcast(found), ["scorer", "score"], "left").fillna(0, ["n_hits", "n_keywords"])
     above = Window.partitionBy("scorer").orderBy(F.desc("score")).rowsBetween(
         Window.unboundedPreceding, -1)
     return hist.select(

@@ -131,7 +131,7 @@ def filter_permanently_closed(spark: SparkSession, folder: str) -> DataFrame:
 def filter_irrelevant_types(spark: SparkSession, folder: str) -> DataFrame:
     """Places with OK details and a type list free of denied types."""
     d = current_details(spark, folder).where((F.col("status") == "OK") & F.col("types").isNotNull())
-    flagged = L.with_denied_flag(d, Tables(spark, folder).denied_types, "types", ("place_id",))
+    flagged = L.with_denied_flag(d, Tables(spark, folder).denied_types, "types")
     return flagged.where(~F.col("denied")).select("place_id", "types")
 
 

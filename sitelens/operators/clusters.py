@@ -19,7 +19,7 @@ def link_pairs(points: DataFrame, group: str, node: str, link_m: float) -> DataF
     p = points.select(group, node, "lat", "lon").distinct()
     centres = p.select(group, F.col(node).alias("_dst"), F.col("lat").alias("c_lat"),
                        F.col("lon").alias("c_lon"))
-    near = within_radius(p, centres, link_m, salt_key=node, keys=[group])
+    near = within_radius(p, centres, link_m, keys=[group])
     return (near.where(F.col(node) != F.col("_dst"))
             .select(group, F.col(node).alias("src"), F.col("_dst").alias("dst")))
 

@@ -17,9 +17,6 @@ from sitelens.functions.text import (PLACEHOLDERS, is_blank, normalize_keyword,
 COMPANY_COLUMNS = ["company_id", "company_name", "country", "sector", "industry",
                    "sub_industry", "ticker"]
 
-# Largest number of stop words inlined into the removal expression.
-MAX_STOP_WORDS = 10_000
-
 
 def filter_placeholders(df: DataFrame, column: str = "country") -> DataFrame:
     """Drop rows whose ``column`` is NULL or exactly a placeholder; unknown columns raise."""
@@ -66,33 +63,19 @@ def top_words(df: DataFrame, k: int = 3, column: str = "company_name") -> DataFr
     return top.select(rank.alias("rank"), "word", "count")
 
 
-def learn_stop_words(df: DataFrame, k: int, column: str = "company_name") -> list[str]:
-    """The k most frequent words of ``column``, lower-cased.
+def remove_common_words(df: DataFrame, k: int = 3, column: str = "company_name",
+                        out: str = "clean_name") -> DataFrame:
+    """Learn the k most frequent words from ``df`` itself and remove them, ignoring case.
 
-    Only the k-row top-k result reaches the driver; it is the parameter of the
-    removal expression that runs on every row.
+    Order and repeats of the other words are kept.  The words are a value inside
+    the plan: the top-k runs first, and its result goes to every task.
     """
     if k <= 0:
-        return []
-    if k > MAX_STOP_WORDS:
-        raise ValueError(f"at most {MAX_STOP_WORDS} stop words are supported, got {k}")
-    return [row.word.lower() for row in top_words(df, k, column).collect()]
-
-
-def remove_words(df: DataFrame, stop_words: list[str], column: str = "company_name",
-                 out: str = "clean_name") -> DataFrame:
-    """Remove words whose lower-case is a stop word; order and repeats of the rest are kept."""
-    if not stop_words:
         return df.withColumn(out, F.col(column))
-    stop = F.array(*[F.lit(w) for w in sorted(set(stop_words))])
-    kept = F.filter(space_words(column), lambda w: ~F.array_contains(stop, F.lower(w)))
-    return df.withColumn(out, F.when(F.col(column).isNotNull(), F.array_join(kept, " ")))
-
-
-def remove_common_words(df: DataFrame, k: int = 3, column: str = "company_name",
-                        out: str = "clean_name") -> DataFrame:
-    """Learn the k most frequent words from ``df`` itself and remove them, ignoring case."""
-    return remove_words(df, learn_stop_words(df, k, column), column, out)
+    common = top_words(df, k, column).agg(F.collect_set(F.lower("word"))).scalar()
+    kept = F.filter(space_words(column), lambda w: ~F.array_contains("_common", F.lower(w)))
+    return (df.withColumn("_common", common)
+            .withColumn(out, F.when(F.col(column).isNotNull(), F.array_join(kept, " "))).drop("_common"))
 
 
 def remove_keyword(df: DataFrame, literal: str | None = "Inc", column: str = "company_name",

@@ -17,12 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions.text import is_blank, strip, unquote
-from sitelens.operators.sizing import has_at_most
 from sitelens.sources.store import LOCATION_LIST_TYPE
 
-# Largest denied-type list inlined into the filter expression; larger lists use a join.
-MAX_INLINE_DENIED_TYPES = 10_000
-
 RECORD_FIELDS = ["companyKeyword", "lat", "lon", "resultName", "types", "vicinity"]
 
 
@@ -85,26 +81,13 @@ def not_closed() -> F.Column:
     return ~F.coalesce(F.col("d_closed"), F.lit(False))
 
 
-def with_denied_flag(df: DataFrame, denied_types: DataFrame, types_col: str = "d_types",
-                     key_cols: tuple[str, ...] = ("request_id", "hit_rank")) -> DataFrame:
+def with_denied_flag(df: DataFrame, denied_types: DataFrame, types_col: str = "d_types") -> DataFrame:
     """Add ``denied``: whether any (non-NULL) element of the types is a denied type.
 
-    The denied list is a short configuration table; when proven small it is
-    inlined as a literal array, otherwise types are exploded and joined.
+    The denied list is a short configuration table and enters the plan as one value.
     """
-    names = denied_types.select("type_name").where(F.col("type_name").isNotNull()).distinct()
-    if has_at_most(names, MAX_INLINE_DENIED_TYPES):
-        values = sorted(r.type_name for r in names.collect())
-        if not values:
-            return df.withColumn("denied", F.lit(False))
-        lit_array = F.array(*[F.lit(v) for v in values])
-        flag = F.coalesce(F.arrays_overlap(F.array_compact(F.col(types_col)), lit_array), F.lit(False))
-        return df.withColumn("denied", flag)
-    exploded = df.select(*key_cols, F.explode(types_col).alias("_t"))
-    hits = (exploded.join(names, exploded["_t"] == names["type_name"], "left_semi")
-            .select(*key_cols).distinct().withColumn("denied", F.lit(True)))
-    return (df.join(hits, list(key_cols), "left")
-            .withColumn("denied", F.coalesce(F.col("denied"), F.lit(False))))
+    denied = denied_types.agg(F.collect_set("type_name")).scalar()
+    return df.withColumn("denied", F.coalesce(F.arrays_overlap(F.array_compact(types_col), denied), F.lit(False)))
 
 
 def project_record(df: DataFrame) -> DataFrame:

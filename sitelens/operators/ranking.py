@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitelens.operators.sizing import broadcast_if_small
 from sitelens.session import checkpoint_root
 
 
@@ -46,7 +45,6 @@ def rank_within_groups(df: DataFrame, group_cols: list[str], order: list[Column]
         Window.unboundedPreceding, -1)
     stats = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     stats = stats.select("_pid", *group_cols, "_first", "_offset")
-    stats, _ = broadcast_if_small(stats)
     joined = ranged.join(stats, ["_pid", *group_cols], "inner")
     rank = (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("int")
     return joined.withColumn(rank_col, rank).drop("_pid", "_seq", "_first", "_offset")

@@ -5,8 +5,8 @@ each of a state's first cities in the place corpus (keyword and radius
 search, first page of hits), then run the location stages of
 :mod:`sitelens.plans.locations` against the stored place details.
 
-The request grid (keywords x cities) is never materialised: keywords meet
-places through a token join and places meet cities through a cell join.
+The request grid (keywords x cities) is never built: places meet cities through
+a cell join, and keywords meet the places near the cities through a token join.
 """
 
 from __future__ import annotations
@@ -41,8 +41,7 @@ class CorpusSearch:
 def corpus_hits(listing: DataFrame, lines: DataFrame, places: DataFrame,
                 params: CorpusSearch = CorpusSearch()) -> DataFrame:
     """First page of corpus hits of every (keyword, city) request."""
-    # Both are bounded by the parameters; checkpointing them keeps the size
-    # checks and the grid from sampling the listing and parsing the city file again.
+    # Checkpointed so that the listing is sampled once and the city file parsed once.
     keywords = materialize(company_keywords(listing, params.country, params.sector,
                                             params.stop_words, params.companies, params.seed))
     cities = materialize(search_cities(lines, params.state, params.cities))
@@ -59,6 +58,8 @@ def locate_companies(listing: DataFrame, lines: DataFrame, places: DataFrame, de
     """
     hits = materialize(corpus_hits(listing, lines, places, params).select(
         "keyword", "line_no", "hit_rank", "place_id", "name"))
+    # Only the places found need their latest details; the optimizer filters the details log before it is reduced.
+    details = details.join(hits.select("place_id").distinct(), "place_id", "left_semi")
     options = LocationOptions(threshold=params.threshold)
     staged = materialize(staged_hits(hits, details, denied_types, options))
     return records_from_staged(staged, options), record_quarantine(staged)

@@ -30,9 +30,6 @@ from sitelens.operators import locations as L
 from sitelens.session import checkpoint_root
 from sitelens.sources.responses import explode_ok_hits, split_hits
 
-# A hit is identified by its request (keyword and searched line) and its rank.
-HIT_KEY = ("keyword", "line_no", "hit_rank")
-
 RECORD_COLUMNS = ["keyword", "line_no", "hit_rank", "place_id", "companyKeyword", "lat", "lon",
                   "resultName", "types", "vicinity"]
 
@@ -108,7 +105,7 @@ def staged_hits(hits: DataFrame, details: DataFrame, denied_types: DataFrame,
               .withColumn("warning", F.when(L.details_ok(), L.record_warning())))
     staged = staged.withColumn("valid", F.col("with_details") & F.col("reject_reason").isNull())
     staged = staged.withColumn("open", F.col("valid") & L.not_closed())
-    staged = L.with_denied_flag(staged, denied_types, key_cols=HIT_KEY)
+    staged = L.with_denied_flag(staged, denied_types)
     staged = staged.withColumn("relevant", F.col("open") & ~F.col("denied"))
     if options.stop_at_mismatch or options.stop_at_error:
         stop = F.lit(False)
