@@ -91,6 +91,13 @@ def company_keywords(spark: SparkSession, folder: str, country: str = "USA",
     return _company_keywords(_listing(spark, folder), country, sector, stop_words, n, seed)
 
 
+def company_keywords_from_csv(spark: SparkSession, csv_path: str, country: str = "USA",
+                              sector: str = "Materials", stop_words: int = 0, n: int = 20,
+                              seed: int = 42) -> DataFrame:
+    """As :func:`company_keywords`, starting from the headed company CSV at ``csv_path``."""
+    return _company_keywords(_scan_companies_csv(spark, csv_path), country, sector, stop_words, n, seed)
+
+
 def keyword_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Keywords that several distinct company names normalise to."""
     return K.keyword_collisions(_listing(spark, folder))

@@ -9,8 +9,9 @@ from sitelens.functions.text import normalize_keyword, tokens
 from sitelens.operators import locations as L
 from sitelens.operators import search as S
 from sitelens.operators.approx import approx_quantiles_per_key
+from sitelens.operators.coverage import covering_centres
 from sitelens.plans.corpus import CorpusSearch, locate_companies as _locate_companies
-from sitelens.plans.inputs import company_keywords, search_cities
+from sitelens.plans.inputs import city_centres, company_keywords, search_cities
 from sitelens.plans.locations import materialize
 from sitelens.session import fresh_dir
 from sitelens.sources import store
@@ -149,3 +150,13 @@ def keyword_token_frequency(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("token").agg(F.count(F.lit(1)).alias(column)))
     return (per_token(keywords, "keyword", "keywords").join(per_token(t.places, "name", "places"), "token", "left")
             .select("token", F.coalesce("places", F.lit(0).cast("long")).alias("places"), "keywords"))
+
+
+def plan_search_cities(spark: SparkSession, folder: str, n: int = 20,
+                       radius_m: float = S.DEFAULT_RADIUS_M) -> DataFrame:
+    """The cities to search first so that few requests reach many places of the corpus."""
+    t = Tables(spark, folder)
+    centres, _ = city_centres(t.city_lines)
+    picks = covering_centres(centres, t.places, n, radius_m)
+    return picks.join(centres.select("line_no", "city"), "line_no", "inner").select(
+        "step", "line_no", "city", "new_places", "covered")

@@ -7,10 +7,11 @@ carried by ``line_no``, which decides which of several same-named cities wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.functions.text import strip
+from sitelens.sources.file_order import number_in_file_order
 
 # A decimal number: optional sign, digits with an optional fraction, or a bare fraction.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -23,6 +24,16 @@ def _decimal(c):
     return F.when(value.rlike(DECIMAL_PATTERN), value.cast("double"))
 
 
+def scan_city_file(spark: SparkSession, path: str) -> DataFrame:
+    """(line_no, line) of a raw city file, or of a folder of files that follow each other by name.
+
+    Lines count from 0, with the header, empty and repeated lines.  Any line
+    ending separates them, and their text is left as it is.
+    """
+    lines = spark.read.text(path).select(F.col("value").alias("line"))
+    return number_in_file_order(lines, "line_no", first=0).select("line_no", "line")
+
+
 def scan_cities_delimited(lines: DataFrame, header_line_no: int | None = HEADER_LINE_NO) -> DataFrame:
     """Split raw lines into city, state, lat, lon and a ``valid`` flag.
 
