@@ -145,17 +145,12 @@ def strip(s: str) -> str:
     return s.strip()
 
 
-def staged(folder: str, as_coded: bool = False) -> list[dict]:
-    """Every hit of the chosen responses with its stage flags and record fields."""
-    responses = load(folder, "search_responses")
-    chosen = chosen_responses(responses)
-    if as_coded:
-        lines = sorted({r["line_no"] for r in responses if r["radius_m"] == 50000 and r["open_now"] is False})[:21]
-        chosen = [r for r in chosen if r["line_no"] in set(lines)]
+def stages(folder: str, hits) -> list[dict]:
+    """Hits with the outcome of every stage and their place's latest details."""
     details = latest_details(folder)
     denied = {r["type_name"] for r in load(folder, "denied_types")}
     out = []
-    for h in ok_hits(chosen):
+    for h in hits:
         d = details.get(h["place_id"])
         h = dict(h)
         h["matched"] = token_set(h["keyword"], h["name"]) > 80
@@ -164,8 +159,20 @@ def staged(folder: str, as_coded: bool = False) -> list[dict]:
         h["open"] = h["valid"] and not d["permanently_closed"]
         h["denied"] = h["valid"] and any(t in denied for t in d["types"] if t is not None)
         h["relevant"] = h["open"] and not h["denied"]
+        h["kept"] = h["matched"] and h["relevant"]
         h["d"] = d
         out.append(h)
+    return out
+
+
+def staged(folder: str, as_coded: bool = False) -> list[dict]:
+    """Every hit of the chosen responses with its stage flags and record fields."""
+    responses = load(folder, "search_responses")
+    chosen = chosen_responses(responses)
+    if as_coded:
+        lines = sorted({r["line_no"] for r in responses if r["radius_m"] == 50000 and r["open_now"] is False})[:21]
+        chosen = [r for r in chosen if r["line_no"] in set(lines)]
+    out = stages(folder, ok_hits(chosen))
     if as_coded:
         by_request: dict[tuple, list[dict]] = {}
         for h in out:
@@ -176,8 +183,8 @@ def staged(folder: str, as_coded: bool = False) -> list[dict]:
                 stop_here = (not h["matched"]) or (h["with_details"] and not h["valid"])
                 stopped = stopped or stop_here
                 h["stopped"] = stopped
-    for h in out:
-        h["kept"] = h["matched"] and h["relevant"] and not h.get("stopped", False)
+        for h in out:
+            h["kept"] = h["kept"] and not h["stopped"]
     return out
 
 
@@ -193,7 +200,11 @@ def records(folder: str, as_coded: bool = False, dedup: bool = True) -> list[dic
     recs = [record(h) for h in staged(folder, as_coded) if h["kept"]]
     if not dedup:
         return recs
-    on = ("lat",) if as_coded else ("lat", "lon")
+    return first_per_site(recs, ("lat",) if as_coded else ("lat", "lon"))
+
+
+def first_per_site(recs, on=("lat", "lon")) -> list[dict]:
+    """The first record per keyword and coordinates."""
     first: dict[tuple, dict] = {}
     for r in sorted(recs, key=lambda r: (r["line_no"], r["hit_rank"])):
         first.setdefault((r["keyword"], *[r[c] for c in on]), r)
