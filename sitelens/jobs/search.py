@@ -16,7 +16,7 @@ from sitelens.plans.locations import materialize
 from sitelens.session import fresh_dir
 from sitelens.sources import store
 from sitelens.sources.cities import scan_cities_delimited
-from sitelens.sources.responses import latest_details, scan_detail_responses
+from sitelens.sources.responses import scan_detail_responses
 from sitelens.sources.tables import Tables
 
 
@@ -71,7 +71,7 @@ def locate_companies(spark: SparkSession, folder: str, out: str | None = None,
     quarantined hits beside it, and returns the written result.
     """
     t = Tables(spark, folder)
-    details = latest_details(scan_detail_responses(t.detail_responses))
+    details = scan_detail_responses(t.detail_responses)
     records, quarantine = _locate_companies(t.company_listing, t.city_lines, t.places, details,
                                             t.denied_types, params)
     path = out or fresh_dir(spark, "located")

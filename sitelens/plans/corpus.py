@@ -19,6 +19,7 @@ from sitelens.operators.search import DEFAULT_PAGE_SIZE, DEFAULT_RADIUS_M, filte
 from sitelens.plans.inputs import company_keywords, search_cities
 from sitelens.plans.locations import (LocationOptions, materialize, record_quarantine,
                                       records_from_staged, staged_hits)
+from sitelens.sources.responses import latest_details
 
 
 @dataclass(frozen=True)
@@ -54,12 +55,12 @@ def locate_companies(listing: DataFrame, lines: DataFrame, places: DataFrame, de
                      ) -> tuple[DataFrame, DataFrame]:
     """(location records, quarantined hits) of the corpus search.
 
-    ``details`` is the current details table (one row per place).
+    ``details`` holds all flattened details rows, several per place.
     """
     hits = materialize(corpus_hits(listing, lines, places, params).select(
         "keyword", "line_no", "hit_rank", "place_id", "name"))
-    # Only the places found need their latest details; the optimizer filters the details log before it is reduced.
-    details = details.join(hits.select("place_id").distinct(), "place_id", "left_semi")
+    # Only the places found need their latest details.
+    details = latest_details(details.join(hits.select("place_id").distinct(), "place_id", "left_semi"))
     options = LocationOptions(threshold=params.threshold)
     staged = materialize(staged_hits(hits, details, denied_types, options))
     return records_from_staged(staged, options), record_quarantine(staged)
