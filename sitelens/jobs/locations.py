@@ -71,7 +71,7 @@ def locate_companies_from_responses(spark: SparkSession, folder: str, out: str |
 
 
 def locate_companies_as_coded(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """As :func:`locate_companies_from_responses` with the original tool's loop behaviour.
+    """As :func:`locate_companies_from_responses` but stopping early.
 
     A request stops at its first name mismatch or incomplete record,
     duplicates are found by latitude alone, and only the first 21 searched

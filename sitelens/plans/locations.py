@@ -13,7 +13,7 @@ Either way they go through the same stages:
 
 :func:`staged_hits` computes every stage as a flag in one pass, so the
 result, the quarantine and the per-stage funnel share one plan.  The
-"as coded" options reproduce the original tool's loop: a request stops at
+"as coded" options stop early: a request stops at
 its first mismatching hit or incomplete record, and duplicates are found by
 latitude alone.
 """
