@@ -13,6 +13,7 @@ from sitelens.functions.scores import score_pairs
 from sitelens.functions.text import unquote
 from sitelens.operators import locations as L
 from sitelens.operators.approx import approx_distinct_per_key
+from sitelens.operators.ranking import greatest_before
 from sitelens.session import fresh_dir
 from sitelens.sources import responses as R
 from sitelens.sources.store import (DETAIL_TABLE_SCHEMA, read_current, write_next_version,
@@ -189,9 +190,7 @@ def repeated_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def stale_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Responses older than a response logged earlier (smaller request_id) for the same request."""
     r = R.one_delivery(_responses(spark, folder)).select("request_id", "keyword", "line_no", "fetched_at")
-    earlier = Window.partitionBy("keyword", "line_no").orderBy("request_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    with_prev = r.withColumn("_newest_before", F.max("fetched_at").over(earlier))
+    with_prev = greatest_before(r, ["keyword", "line_no"], "request_id", "fetched_at", "_newest_before")
     late = with_prev.where(F.col("_newest_before") > F.col("fetched_at"))
     return late.select("request_id", "keyword", "line_no", "fetched_at",
                        (F.unix_micros("_newest_before") - F.unix_micros("fetched_at")).alias("lateness_us"))

@@ -69,9 +69,13 @@ def run_search_hits(spark: SparkSession, source: str, run: StreamRun) -> None:
     stream = _read_stream(spark, source, SEARCH_RESPONSES_SCHEMA, run).dropDuplicates(["request_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        hits, quarantine = R.split_hits(R.explode_ok_hits(batch))
-        write_batch(hits.select(*R.HIT_COLUMNS), f"{run.out}/hits", batch_id)
-        write_batch(quarantine, f"{run.out}/quarantine", batch_id)
+        batch = batch.persist()
+        try:
+            hits, quarantine = R.split_hits(R.explode_ok_hits(batch))
+            write_batch(hits.select(*R.HIT_COLUMNS), f"{run.out}/hits", batch_id)
+            write_batch(quarantine, f"{run.out}/quarantine", batch_id)
+        finally:
+            batch.unpersist()
 
     _run(stream.writeStream.foreachBatch(write), run)
 
