@@ -1,11 +1,12 @@
 """Mixing sources to target weights by Sainte-Lague apportionment of equal blocks.
 
-The mix is made of blocks of equally many words.  Each source gets whole blocks in
-proportion to its target: one after the other, a block goes to the source with the
-highest quotient target / (2 * blocks so far + 1).  The same rule divides a source's
-blocks over its shards.  Within a shard, documents are laid out in an order drawn
-from a seed, and the mix takes the shard's first blocks of that layout; once it
-has taken all of them it starts anew, up to ``MAX_REPEATS`` times.
+A block is one word, so that the smallest source and shard get their share however
+large the others are.  Each source gets blocks in proportion to its target: one after
+the other, a block goes to the source with the highest quotient
+target / (2 * blocks so far + 1).  The same rule divides a source's blocks over its
+shards.  Within a shard, documents are laid out in an order drawn from a seed, and
+the mix takes the shard's first words of that layout; once it has taken all of them
+it starts anew, up to ``MAX_REPEATS`` times.
 
 Shards are hashes of document ids, so a source that holds most of the rows is
 still spread over ``SHARDS`` tasks, and only sums per source and shard leave
@@ -29,8 +30,6 @@ WEIGHTS = (3, 1, 2)
 #: Words in the mix for each word there is.
 MIX_SHARE = 1.5
 MAX_REPEATS = 2
-#: Blocks in the whole mix: small beside a source, so rounding to whole blocks costs little.
-BLOCKS = 1 << 20
 SHARDS = 256
 SEED = 7
 
@@ -98,12 +97,11 @@ def mix(docs: DataFrame, weights: Sequence[float] | Mapping[str | None, float] =
     sizes = [sum(shards[s].values()) for s in sources]
     weight = [weights[s] if isinstance(weights, Mapping) else weights[i % len(weights)] for i, s in enumerate(sources)]
     aims = targets(sizes, weight, share * sum(sizes)) if sources else []
-    block = max(1, round(sum(aims) / BLOCKS))
     rows = []
-    for source, size, aim, quota in zip(sources, sizes, aims, apportion(aims, round(sum(aims) / block))):
+    for source, size, aim, words in zip(sources, sizes, aims, apportion(aims, round(sum(aims)))):
         own = sorted(shards[source].items())
-        for (shard, all_words), blocks in zip(own, apportion([n for _, n in own], quota)):
-            rows.append((source, shard, size, aim, all_words, blocks * block))
+        for (shard, all_words), quota in zip(own, apportion([n for _, n in own], words)):
+            rows.append((source, shard, size, aim, all_words, quota))
     quotas = spark.createDataFrame(
         rows, "q_source string, q_shard int, source_size long, target double, all long, quota long")
     layout = Window.partitionBy("source", "shard").orderBy(F.xxhash64("id", F.lit(seed + 1)), "id", "size")

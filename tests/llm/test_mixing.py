@@ -51,6 +51,13 @@ def test_documents(spark, data_root):
         assert digest == sorted((r.doc_id, r["size"], r.source_size, r.target, r.taken) for r in rows)
 
 
+def test_small_sources_meet_their_targets_beside_large_ones(spark):
+    docs = spark.range(600).selectExpr(
+        "id AS doc_id", "CASE WHEN id < 300 THEN 'large' WHEN id < 400 THEN 'small' END AS source",
+        "repeat('w ', IF(id < 300, 40000, 3)) AS text")
+    _check(mix(docs).collect(), 300 * 40_000 + 300 * 3)
+
+
 def test_mixed_rows_hold_the_taken_words(spark):
     rows = [(i, None if i == 5 else " " * (i % 3) + "  ".join(f"w{i}_{k}" for k in range(i % 40)) + "\n",
              (None, "a", "b", "c")[min(i % 9, 3)], i) for i in range(400)]
