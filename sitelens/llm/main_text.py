@@ -44,6 +44,8 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown.
 UNSEEN = frozenset("head script style template noscript title".split())
+#: Elements that can stand in a head; any other one, or text, ends a head without an end tag.
+IN_HEAD = frozenset("base link meta noframes noscript script style template title".split())
 
 MAIN = frozenset(("article", "main"))
 ASIDE = frozenset(("nav", "aside", "footer", "form"))
@@ -84,7 +86,13 @@ class _Blocks(HTMLParser):
         self.unseen -= sum(tag in UNSEEN for tag, _ in self.open[depth:])
         del self.open[depth:]
 
+    def _end_head(self) -> None:
+        while self.open[-1][0] == "head":
+            self._leave(len(self.open) - 1)
+
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag == "br":
             self.text.append(" ")
             return
@@ -111,6 +119,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if data.strip():
+            self._end_head()
         if not self.unseen:
             if not self.text:
                 self.path = self.open[-1][1]

@@ -27,6 +27,13 @@ def test_blocks():
     assert len(blocks("<div>a" * 3000)) == 3000
 
 
+def test_heads_without_end_tag():
+    head = "<html><head><meta charset=utf-8><title>t</title><noscript><img src=x>no</noscript><style>p{}</style>\n"
+    for body in ("<body><p>One<p>two", "<p>One<p>two", "<br>One<p>two", "One<p>two", "</head><body>One<p>two"):
+        page = blocks(head + body)
+        assert [b.text for b in page] == ["One", "two"] and not any("head" in b.path for b in page)
+
+
 def test_held_out_pages(spark, data_root, model):
     pages = spark.read.parquet(f"{data_root}/sf0.1/pages.parquet").where("page_id >= 250")
     rows = pages.select("page_id", "html").collect()
