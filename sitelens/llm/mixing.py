@@ -8,7 +8,7 @@ shards.  Within a shard, documents are laid out in an order drawn from a seed, a
 the mix takes the shard's first words of that layout; once it has taken all of them
 it starts anew, up to ``MAX_REPEATS`` times.
 
-Shards are hashes of document ids, so a source that holds most of the rows is
+Shards are hashes of document ids and texts, so a source that holds most of the rows is
 still spread over ``SHARDS`` tasks, and only sums per source and shard leave
 them.  Sources are what weights are given for, so their number is small.
 """
@@ -19,7 +19,7 @@ import heapq
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitelens.llm.tables import WHITE_SPACE, read_text_table
@@ -74,21 +74,16 @@ def apportion(claims: Sequence[float], blocks: int) -> list[int]:
     return given
 
 
-def mix(docs: DataFrame, weights: Sequence[float] | Mapping[str | None, float] = WEIGHTS, id_col: str = "doc_id",
-        text_col: str = "text", source_col: str = "source", share: float = MIX_SHARE, seed: int = SEED) -> DataFrame:
-    """(id, source, size, source_size, target, taken) of every row; sizes are in words.
-
-    ``taken`` words of a document are in the mix: its whole text as often as it
-    goes into ``taken``, then that text's first words.  ``weights`` are per source,
-    or given in turn to the sources by the code points of their names, null last.
-    Null texts have no words.  Repeated rows are taken one by one.
-    """
+def _taken(docs: DataFrame, row: Column, weights: Sequence[float] | Mapping[str | None, float], id_col: str,
+           text_col: str, source_col: str, share: float, seed: int) -> DataFrame:
+    """(row, source, size, source_size, target, taken): ``row`` of every row of ``docs``, and what the mix takes of it."""
     spark = docs.sparkSession
     words = F.size(F.array_remove(F.split(text_col, f"{WHITE_SPACE}+"), ""))
     sized = staged(docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+        row.alias("row"), F.col(source_col).alias("source"),
         F.greatest(F.coalesce(words, F.lit(0)), F.lit(0)).cast("long").alias("size"),
-        F.pmod(F.xxhash64(id_col, F.lit(seed)), F.lit(SHARDS)).cast("int").alias("shard")), "mixing")
+        F.pmod(F.xxhash64(id_col, text_col, F.lit(seed)), F.lit(SHARDS)).cast("int").alias("shard"),
+        F.xxhash64(id_col, text_col, F.lit(seed + 1)).alias("place")), "mixing")
     cells = sized.groupBy("source", "shard").agg(F.sum("size").alias("size")).collect()
     shards: dict[str | None, dict[int, int]] = {}
     for cell in cells:
@@ -98,22 +93,34 @@ def mix(docs: DataFrame, weights: Sequence[float] | Mapping[str | None, float] =
     weight = [weights[s] if isinstance(weights, Mapping) else weights[i % len(weights)] for i, s in enumerate(sources)]
     aims = targets(sizes, weight, share * sum(sizes)) if sources else []
     rows = []
-    for source, size, aim, words in zip(sources, sizes, aims, apportion(aims, round(sum(aims)))):
+    for source, size, aim, blocks in zip(sources, sizes, aims, apportion(aims, round(sum(aims)))):
         own = sorted(shards[source].items())
-        for (shard, all_words), quota in zip(own, apportion([n for _, n in own], words)):
+        for (shard, all_words), quota in zip(own, apportion([n for _, n in own], blocks)):
             rows.append((source, shard, size, aim, all_words, quota))
     quotas = spark.createDataFrame(
         rows, "q_source string, q_shard int, source_size long, target double, all long, quota long")
-    layout = Window.partitionBy("source", "shard").orderBy(F.xxhash64("id", F.lit(seed + 1)), "id", "size")
+    layout = Window.partitionBy("source", "shard").orderBy("place", "size")
     until = F.sum("size").over(layout.rowsBetween(Window.unboundedPreceding, 0))
     laid = sized.withColumn("start", until - F.col("size"))
     rounds = F.least(F.lit(MAX_REPEATS), F.floor(F.col("quota") / F.greatest("all", F.lit(1))))
     rest = F.when(rounds < MAX_REPEATS, F.col("quota") - rounds * F.col("all")).otherwise(0)
     taken = rounds * F.col("size") + F.greatest(F.lit(0), F.least("size", rest - F.col("start")))
     own_quota = F.col("source").eqNullSafe(F.col("q_source")) & (F.col("shard") == F.col("q_shard"))
-    return (laid.join(quotas, own_quota)
-            .select(F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target",
-                    taken.cast("long").alias("taken")))
+    return laid.join(quotas, own_quota).select(
+        "row", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+
+
+def mix(docs: DataFrame, weights: Sequence[float] | Mapping[str | None, float] = WEIGHTS, id_col: str = "doc_id",
+        text_col: str = "text", source_col: str = "source", share: float = MIX_SHARE, seed: int = SEED) -> DataFrame:
+    """(id, source, size, source_size, target, taken) of every row; sizes are in words.
+
+    ``taken`` words of a document are in the mix: its whole text as often as it
+    goes into ``taken``, then that text's first words.  ``weights`` are per source,
+    or given in turn to the sources by the code points of their names, null last.
+    Null texts have no words.  Repeated rows are taken one by one.
+    """
+    return _taken(docs, F.col(id_col), weights, id_col, text_col, source_col, share, seed).select(
+        F.col("row").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target", "taken")
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] | Mapping[str | None, float] = WEIGHTS,
@@ -121,18 +128,18 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] | Mapping[str | No
                     share: float = MIX_SHARE) -> DataFrame:
     """The mix itself: rows of ``docs`` as often as they are taken, the last time perhaps cut short.
 
-    Ids are taken to be unique in ``docs``.
+    Ids may be null or repeated, as every row is taken for itself.
     """
-    taken = mix(docs, weights, id_col, text_col, source_col, share).where("taken > 0").select(
-        F.col(id_col).alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    copies = docs.join(taken, F.col(id_col) == F.col("_id")).withColumn(
-        "_from", F.explode(F.sequence(F.lit(0), F.col("_taken") - 1, F.col("_size"))))
+    taken = _taken(docs, F.struct(*docs.columns), weights, id_col, text_col, source_col, share, SEED)
+    copies = taken.where("taken > 0").withColumn(
+        "from", F.explode(F.sequence(F.lit(0), F.col("taken") - 1, F.col("size"))))
+    whole, left = F.col("row")[text_col], F.col("taken") - F.col("from")
     # Cut before each word that follows white space, so that the words keep their own spacing.
-    first = F.array_join(F.slice(F.split(F.regexp_replace(text_col, f"^{WHITE_SPACE}+", ""),
+    first = F.array_join(F.slice(F.split(F.regexp_replace(whole, f"^{WHITE_SPACE}+", ""),
                                          rf"(?<={WHITE_SPACE})(?!{WHITE_SPACE})"),
-                                 F.lit(1), (F.col("_taken") - F.col("_from")).cast("int")), "")
-    text = F.when(F.col("_taken") - F.col("_from") >= F.col("_size"), F.col(text_col)).otherwise(first)
-    return copies.withColumn(text_col, text).select(docs.columns)
+                                 F.lit(1), left.cast("int")), "")
+    text = F.when(left >= F.col("size"), whole).otherwise(first)
+    return copies.select(*[(text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

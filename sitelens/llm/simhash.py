@@ -128,13 +128,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle: int = 3, max_distance: int = 2) -> DataFrame:
-    """``docs`` with one document of each group left, the one with the smallest id.
+    """``docs`` with one row of each group left, the one with the smallest id.
 
-    Rows that repeat an id stay or go together, and rows without an id stay.
+    Of rows that repeat this id one is left; a row without an id is left only where its group has no id.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle, max_distance)
-    copies = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(copies, id_col, "left_anti").select(docs.columns)
+    # Written with a number of its own, each row can be told from others with its id.
+    row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"),
+                   F.monotonically_increasing_id().alias("number"))
+    numbered = staged(docs.withColumn("_row", row), "simhash")
+    groups = near_duplicate_groups(numbered, "_row", text_col, shingle, max_distance)
+    copies = groups.where("_row.number != component_id.number").select(F.col("_row.number").alias("_number"))
+    return numbered.join(copies, F.col("_row.number") == F.col("_number"), "left_anti").select(docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

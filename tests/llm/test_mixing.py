@@ -75,3 +75,16 @@ def test_mixed_rows_hold_the_taken_words(spark):
         assert all(p == texts[i] for p in parts[:n // size if size else 0])
         assert all(texts[i].lstrip().startswith(p) for p in parts[n // size if size else 0:])
     assert mix(docs.limit(0)).count() == 0 and mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_rows_with_null_or_repeated_ids_are_taken_for_themselves(spark):
+    rows = [(None if i % 3 == 0 else i % 5, " ".join([f"w{i // 2}"] * 20), "a") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = [(r.doc_id, r.text.split()) for r in mixed_documents(docs).collect()]
+    assert sum(len(words) for _, words in mixed) == 1.5 * 300 * 20
+    taken, there = Counter(), Counter()
+    for doc_id, words in mixed:
+        taken[doc_id, words[0]] += len(words)
+    for doc_id, text, _ in rows:
+        there[doc_id, text.split()[0]] += 20
+    assert taken.keys() == there.keys() and all(there[k] <= taken[k] <= 2 * there[k] for k in there)

@@ -81,6 +81,14 @@ def test_odd_rows(spark):
     assert near_duplicate_groups(docs.where("doc_id > 99")).count() == 0
 
 
+def test_one_row_of_each_group_is_left(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (1, "e f g h"), (0, "e f g h"), (2, "a b c d"), (None, "a b c d"),
+            (None, "i j k l"), (None, "i j k l"), (1, "m n o p"), (None, "q r s t")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, drop_near_duplicates(docs).collect()), key=lambda r: r[1]) == [
+        (1, "a b c d"), (0, "e f g h"), (None, "i j k l"), (1, "m n o p"), (None, "q r s t")]
+
+
 def test_documents(spark, data_root):
     for name in ("sf0.001", "odd"):
         folder = f"{data_root}/{name}"
