@@ -8,7 +8,7 @@ paragraph between paragraphs counts otherwise than one between menu items.
 
 **Training.**  The labels come from pages that mark their parts with HTML's own
 elements: what is inside ``article`` or ``main``, but in no navigation, aside, form
-or footer.  ``SAMPLE_PAGES`` such pages at most are used.  In half of the readings an
+or footer.  ``SAMPLE_PAGES`` such pages at most are used, or ``OWN_PAGES`` where there is none.  In half of the readings an
 element is renamed to what pages without such marks use in its place, and other
 boilerplate is added, so the model learns both.  It has a few thousand weights,
 is trained once per job in seconds, and goes to all tasks.
@@ -60,6 +60,23 @@ STAND_INS = {
 ADDED = ("header", "div cookie notice", "form newsletter", "form search", "div comments", "section comment list",
          "div sidebar widget", "aside", "div alert notice", "div share social")
 
+#: Prose and link texts of the library's own pages, for tables in which no page marks its main text.
+PROSE = (
+    "The bridge over the river was closed for most of the spring, and people had to take the long way to work.",
+    "In the first year the garden gave little, but by the third there was enough fruit for the whole street.",
+    "She said that the new timetable would help those who live outside the town and have no car.",
+    "A good loaf needs time more than anything else: leave the dough in a cool place until the next morning.",
+    "The museum holds letters, maps and tools from the old harbour, many of which have never been shown.",
+    "When the engine is cold, check the oil first and then start it with the lever in the lower position.",
+    "Most of the birds leave in September, though a few stay near the lake if the winter is mild.",
+    "The team lost its lead after the break and never found a way back into the game.",
+)
+HEADINGS = ("A bridge reopens", "Notes from the garden", "How to bake bread", "Birds of the lake", "The old harbour")
+LINKS = ("Home", "News", "About us", "Contact", "Sign in", "Products", "Next page", "Archive", "Help", "Search")
+NOTICES = ("All rights reserved", "Subscribe to our newsletter", "Buy now and save", "Terms and privacy",
+           "We use cookies on this site", "Read more stories like this one", "Follow us", "Your name")
+OWN_PAGES = 128
+
 
 class Block(NamedTuple):
     path: frozenset[str]
@@ -251,16 +268,30 @@ def _varied(page: list[Block], labels: np.ndarray, rng: np.random.Generator) ->
     return page, labels
 
 
+def own_pages(rng: np.random.Generator) -> list[str]:
+    """Pages that mark their main text, put together from the library's own phrases."""
+    some = lambda texts, least, most: [str(t) for t in rng.choice(texts, rng.integers(least, most + 1))]
+    tagged = lambda tag, texts: "".join(f"<{tag}>{t}</{tag}>" for t in texts)
+    return [f"<html><body><nav>{tagged(rng.choice(['a', 'li']), some(LINKS, 2, 6))}</nav>"
+            f"<article>{tagged('h1', some(HEADINGS, 1, 1))}{tagged('p', some(PROSE, 1, 9))}</article>"
+            f"<div class='ad'>{tagged('p', some(NOTICES, 1, 2))}</div>"
+            f"<footer>{tagged('p', some(NOTICES, 1, 2))}</footer></body></html>" for _ in range(OWN_PAGES)]
+
+
 def train(pages: list[str]) -> Labeller:
-    """A labeller trained on pages that mark their main text; others among them are left out."""
+    """A labeller trained on pages that mark their main text; others among them are left out.
+
+    Where none does, it is trained on the library's own pages.
+    """
     rng = np.random.default_rng(SEED)
     model = Labeller(rng)
     known = [(page, marked(page)) for page in map(blocks, pages)]
-    known = [(page, labels) for page, labels in known if labels.any()]
+    known = ([(page, labels) for page, labels in known if labels.any()]
+             or [(page, marked(page)) for page in map(blocks, own_pages(rng))])
     mean = {k: np.zeros_like(w) for k, w in model.weights.items()}
     square = {k: np.zeros_like(w) for k, w in model.weights.items()}
     step = 0
-    for _ in range(EPOCHS if known else 0):
+    for _ in range(EPOCHS):
         shown = [_varied(*known[i], rng) if rng.random() < 0.5 else known[i] for i in rng.permutation(len(known))]
         for group in (shown[k:k + PAGES_AT_ONCE // 2] for k in range(0, len(shown), PAGES_AT_ONCE // 2)):
             x, there = _padded([features(page) for page, _ in group])

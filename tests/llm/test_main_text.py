@@ -4,7 +4,7 @@ import html
 import re
 
 import pytest
-from sitelens.llm.main_text import blocks, main_text, page_texts, train_on
+from sitelens.llm.main_text import blocks, main_text, page_texts, train, train_on
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +51,15 @@ def test_pages_without_landmarks(spark, model):
     assert got == {1: f"Harvest\n{text}\n{text}\n{text}", 2: "", 3: ""}
 
 
+def test_tables_in_which_no_page_marks_its_main_text():
+    text = "The harvest of the year was good, and people of the town came to the market to see it."
+    page = blocks(f"<body><div class='menu'><a>Home</a> <a>News</a></div><div class='content'><h1>Harvest</h1><p>{text}</p>"
+                  f"<p>{text}</p></div><form><label>Your name</label></form><div class='footer'>All rights reserved</div>")
+    for pages in ([], ["<p>One", "<div>Two"]):
+        labels, = train(pages).label([page])
+        assert [b.text for b, kept in zip(page, labels) if kept] == ["Harvest", text, text]
+
+
 def test_whole_tables(spark, data_root):
     for name in ("sf0.001", "odd"):
         folder = f"{data_root}/{name}"
