@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm.lexicon import lists, row_bounds, slices
+from sitelens.llm.lexicon import lists, row_bounds, slices, split_words
 from sitelens.llm.recursions import Model, expected_counts, log_likelihoods
 from sitelens.llm.tables import read_text_table
 from sitelens.session import staged
@@ -62,11 +62,7 @@ SEQUENCE = ("row long, doc_id long, held_out boolean, symbols array<int>, rare a
 
 def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Words of all texts in a row, and how many each text has.  Only A to Z are lower-cased."""
-    found = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
-    flat = found.flatten()
-    real = pc.greater(pc.binary_length(flat), 0)
-    before = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False))])
-    return flat.filter(real).dictionary_encode(), np.diff(before[row_bounds(found)])
+    return split_words(pc.ascii_lower(texts))
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
@@ -169,7 +165,7 @@ def _sequences(v: Vocabulary):
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(c) for c in ("row", "doc_id", "held_out")),
                  lists(spread(symbol, v.end), np.concatenate([[0], ends + 1])),
-                 lists_of_long(hashes[word[rare]], np.concatenate([[0], np.cumsum(rare_per_text)])),
+                 lists(hashes[word[rare]], np.concatenate([[0], np.cumsum(rare_per_text)]), pa.int64()),
                  pa.array(total(found.astype(np.int64), int(v.texts > 0)), pa.int64()),
                  pa.array(total(count_part, np.log10(v.texts + UNSEEN)), pa.float64()),
                  pa.array(total(inside, 0.0), pa.float64())],
@@ -178,10 +174,6 @@ def _sequences(v: Vocabulary):
     return encode
 
 
-def lists_of_long(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int64()))
-
-
 def first_model(v: Vocabulary) -> Model:
     """Every state likes other words a little more than the others do; states tend to stay."""
     shares = v.shares()

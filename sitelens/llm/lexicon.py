@@ -111,12 +111,21 @@ def slices(batch: pa.RecordBatch, sizes: pa.Array, most: int = SLICE_BYTES) -> I
             pa.default_memory_pool().release_unused()  # workers outlive their tasks
 
 
+def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Words between ASCII white space of all texts in a row, and how many each text has."""
+    found = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    flat = found.flatten()
+    real = pc.greater(pc.binary_length(flat), 0)
+    before = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False))])
+    return flat.filter(real).dictionary_encode(), np.diff(before[row_bounds(found)])
+
+
 def row_bounds(column: pa.ListArray) -> np.ndarray:
     """Where each row of a list column begins in its flattened values (with the end of the last)."""
     return np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(column), 0)
                                           .to_numpy(zero_copy_only=False), dtype=np.int64)])
 
 
-def lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+def lists(values: np.ndarray, ends: np.ndarray, kind: pa.DataType = pa.int32()) -> pa.ListArray:
     """A list column from flat integers and the offsets of the rows."""
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, kind))
