@@ -139,6 +139,15 @@ def add_scores(df: DataFrame, a: str, b: str, scorers=("token_set",), prefix: st
     return staged.select(*df.columns, *outputs).drop(*[c for c in temporary if c in df.columns])
 
 
+def token_list_score(df: DataFrame, a: str, b: str, name: str) -> DataFrame:
+    """Add int column ``name``, 'token_set' or 'token_sort', scoring word lists ``a`` against ``b``."""
+    if name == "token_sort":
+        return df.withColumn(name, _token_sort_from(F.col(a), F.col(b)))
+    parts = df.select("*", *_token_set_parts(F.col(a), F.col(b)))
+    return parts.withColumn(name, _token_set_from_parts(*map(F.col, ("_i", "_xa", "_yb", "_nt")))).select(
+        *df.columns, name)
+
+
 def scorer(name: str):
     """The score expression builder for a scorer name; unknown names raise."""
     table = {"ratio": ratio, "partial": partial, "token_sort": token_sort, "token_set": token_set}

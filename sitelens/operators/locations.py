@@ -128,10 +128,10 @@ def record_struct() -> F.Column:
         F.col("resultName"), F.col("types"), F.col("vicinity"))
 
 
-def nest_records(records: DataFrame) -> DataFrame:
-    """(keyword, queryResultList) with each keyword's records in (line_no, hit_rank) order."""
+def nest_records(records: DataFrame, order: tuple[str, ...] = ("line_no", "hit_rank")) -> DataFrame:
+    """(keyword, queryResultList) with each keyword's records in the given order."""
     collected = records.groupBy("keyword").agg(
-        F.collect_list(F.struct("line_no", "hit_rank", record_struct().alias("r"))).alias("_l"))
+        F.collect_list(F.struct(*order, record_struct().alias("r"))).alias("_l"))
     return collected.select(
         "keyword",
         F.transform(F.array_sort("_l"), lambda e: e["r"]).cast(LOCATION_LIST_TYPE)
