@@ -76,71 +76,106 @@ def _code_points(strings, width: int, fill: int):
     return out
 
 
-def _lcs_word_batch(shorts: list[str], longs: list[str]):
-    """LCS lengths of pairs whose first string has at most 64 characters, vectorised over pairs.
+def _match_table(shorts: list[str], longs: list[str]):
+    """Lengths of the first strings, characters of the second ones, each pair's match masks, and the second lengths.
 
-    The same recurrence as :func:`lcs_length`, with one uint64 word per pair.
-    Characters are renumbered per chunk, and a (pair, character) table holds
-    each character's match mask, so every step is one gather.  Wrap-around of
-    the addition only drops the carry the mask would drop.
+    The first strings have at most 64 characters, so a mask is one uint64.  Characters are
+    renumbered for the batch, and the mask of a pair's character is one look-up in a table.
     """
     import numpy as np
 
-    p = len(shorts)
     n = np.array([len(x) for x in shorts], dtype=np.int64)
-    m = max((len(y) for y in longs), default=0)
-    s = _code_points(shorts, WORD_BITS, 0xFFFFFFFF)
-    t = _code_points(longs, max(m, 1), 0xFFFFFFFE)
-    uniq, inverse = np.unique(np.concatenate([s.ravel(), t.ravel()]), return_inverse=True)
-    s_ids = inverse[:s.size].reshape(s.shape)
-    t_ids = inverse[s.size:].reshape(t.shape)
-    rows, cols = np.nonzero(np.arange(WORD_BITS)[None, :] < n[:, None])
-    weights = np.left_shift(np.uint64(1), np.arange(WORD_BITS, dtype=np.uint64))
-    table = np.zeros((p, len(uniq)), dtype=np.uint64)
-    np.bitwise_or.at(table, (rows, s_ids[rows, cols]), weights[cols])
-    full = np.where(n >= WORD_BITS, np.uint64(0xFFFFFFFFFFFFFFFF),
-                    (np.left_shift(np.uint64(1), np.minimum(n, WORD_BITS - 1).astype(np.uint64))
-                     - np.uint64(1)))
+    s = np.frombuffer("".join(shorts).encode("utf-32-le"), dtype=np.uint32)
+    t = _code_points(longs, max(map(len, longs)), 0)
+    present = np.zeros(max(int(s.max()), int(t.max())) + 1, dtype=bool)
+    present[s] = present[t] = True
+    renumbered = np.cumsum(present) - 1
+    rows = np.repeat(np.arange(len(shorts)), n)
+    places = np.arange(len(s)) - np.repeat(np.cumsum(n) - n, n)
+    table = np.zeros((len(shorts), int(renumbered[-1]) + 1), dtype=np.uint64)
+    np.bitwise_or.at(table, (rows, renumbered[s]), np.left_shift(np.uint64(1), places.astype(np.uint64)))
+    return n, renumbered[t], table, np.array([len(y) for y in longs], dtype=np.int64)
+
+
+def _full_masks(n):
+    """One bit for each of ``n`` characters; wrap-around of sums only drops what these masks drop."""
+    import numpy as np
+
+    return np.where(n >= WORD_BITS, np.uint64(0xFFFFFFFFFFFFFFFF),
+                    np.left_shift(np.uint64(1), np.minimum(n, WORD_BITS - 1).astype(np.uint64)) - np.uint64(1))
+
+
+def _lcs_word_batch(shorts: list[str], longs: list[str]):
+    """LCS lengths of pairs, by the recurrence of :func:`lcs_length` over all pairs at once."""
+    import numpy as np
+
+    n, t_ids, table, m = _match_table(shorts, longs)
+    full = _full_masks(n)
     v = full.copy()
-    pairs = np.arange(p)
-    for j in range(m):
-        u = v & table[pairs, t_ids[:, j]]
+    pairs = np.arange(len(shorts))
+    for j in range(t_ids.shape[1]):
+        # A string that has ended matches nothing more, which leaves the state as it is.
+        u = v & np.where(j < m, table[pairs, t_ids[:, j]], np.uint64(0))
         v = ((v + u) | (v - u)) & full
     return (n - np.bitwise_count(v).astype(np.int64)).astype(np.int32)
 
 
-def lcs_series(a, b):
-    """Vectorised LCS lengths of two pandas Series of strings (0 for NULL or empty)."""
+def _best_window_batch(shorts: list[str], longs: list[str]):
+    """Largest LCS over all windows of pairs, by the same recurrence over all windows at once."""
+    import numpy as np
+
+    n, t_ids, table, m = _match_table(shorts, longs)
+    windows = m - n + 1
+    first = np.cumsum(windows) - windows
+    pair = np.repeat(np.arange(len(shorts)), windows)
+    start = np.arange(len(pair)) - first[pair]
+    size, full = n[pair], _full_masks(n)[pair]
+    v = full.copy()
+    masks = np.take_along_axis(table, t_ids, axis=1).ravel()  # of each pair's second string, in its order
+    at = pair * t_ids.shape[1] + start
+    last = len(masks) - 1
+    for j in range(int(n.max())):
+        # A window that has ended matches nothing more, which leaves its state as it is.
+        u = v & np.where(j < size, masks[np.minimum(at + j, last)], np.uint64(0))
+        v = ((v + u) | (v - u)) & full
+    return np.maximum.reduceat(size - np.bitwise_count(v).astype(np.int64), first).astype(np.int32)
+
+
+def _series(a, b, batch, alone, work):
+    """``batch`` over the pairs whose shorter string fits one word, ``alone`` for the others; 0 for NULL or empty.
+
+    ``work`` is what a pair adds to its batch, of which one batch takes about ``CHUNK``.
+    """
     import numpy as np
     import pandas as pd
 
     out = np.zeros(len(a), dtype=np.int32)
-    small_idx, small_s, small_t = [], [], []
+    small = []
     for i, (x, y) in enumerate(zip(a, b)):
         if not (isinstance(x, str) and isinstance(y, str) and x and y):
             continue
         if len(x) > len(y):
             x, y = y, x
         if len(x) <= WORD_BITS:
-            small_idx.append(i)
-            small_s.append(x)
-            small_t.append(y)
+            small.append((len(y) // 8, len(x), i, x, y))
         else:
-            out[i] = _lcs_with_masks(_match_masks(x), len(x), y)
-    if small_idx:
-        order = sorted(range(len(small_idx)), key=lambda k: len(small_t[k]))
-        for start in range(0, len(order), CHUNK):
-            part = order[start:start + CHUNK]
-            values = _lcs_word_batch([small_s[k] for k in part], [small_t[k] for k in part])
-            out[[small_idx[k] for k in part]] = values
+            out[i] = alone(x, y)
+    small.sort(key=lambda p: p[:3])  # strings of a batch have similar lengths
+    start, total = 0, 0
+    for end, (*_, x, y) in enumerate(small, 1):
+        total += work(x, y)
+        if total >= CHUNK or end == len(small):
+            part = small[start:end]
+            out[[p[2] for p in part]] = batch([p[3] for p in part], [p[4] for p in part])
+            start, total = end, 0
     return pd.Series(out, dtype="int32")
 
 
-def best_window_series(a, b):
-    """Vectorised wrapper of best_window_lcs."""
-    import pandas as pd
+def lcs_series(a, b):
+    """LCS lengths of two pandas Series of strings (0 for NULL or empty)."""
+    return _series(a, b, _lcs_word_batch, lcs_length, lambda x, y: 1)
 
-    out = [best_window_lcs(x, y) if isinstance(x, str) and isinstance(y, str) else 0
-           for x, y in zip(a, b)]
-    return pd.Series(out, dtype="int32")
 
+def best_window_series(a, b):
+    """Largest window LCS of two pandas Series of strings (0 for NULL or empty)."""
+    return _series(a, b, _best_window_batch, best_window_lcs, lambda x, y: (len(y) - len(x)) / 4 + 1)

@@ -101,18 +101,14 @@ def sink_locations_jsonl(spark: SparkSession, folder: str, out: str | None = Non
 
 def location_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Locations per searched keyword, zero included, labelled by the upper-cased keyword."""
-    nested = L.nest_locations(_keywords(spark, folder), _records(spark, folder))
-    return nested.select("keyword", F.upper("keyword").alias("label"),
-                         F.size("queryResultList").cast("bigint").alias("locations"))
+    counts = _records(spark, folder).groupBy("keyword").agg(F.count(F.lit(1)).alias("_n"))
+    return _keywords(spark, folder).join(counts, "keyword", "left").select(
+        "keyword", F.upper("keyword").alias("label"), F.coalesce("_n", F.lit(0)).cast("bigint").alias("locations"))
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per searched keyword: label, number of locations and whether any was found."""
-    counts = _records(spark, folder).groupBy("keyword").agg(F.count(F.lit(1)).alias("_n"))
-    out = _keywords(spark, folder).join(counts, "keyword", "left")
-    n = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
-    return out.select("keyword", F.upper("keyword").alias("label"), n.alias("locations"),
-                      (n > 0).alias("found"))
+    return location_counts(spark, folder).withColumn("found", F.col("locations") > 0)
 
 
 def companies_without_locations(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +141,7 @@ def dedup_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Per keyword, hits left after each stage of the location job."""
-    staged = _staged(spark, folder)
+    staged = _staged(spark, folder, LocationOptions(keep_unmatched=True))
     return _filter_funnel(staged, records_from_staged(staged), _keywords(spark, folder))
 
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelens.functions.scores import score_pairs
@@ -42,7 +42,8 @@ class LocationOptions:
     name mismatch.  ``stop_at_error``: a hit with OK but incomplete details
     also ends its request.  ``dedup_on``: coordinate columns of the duplicate
     key.  ``city_limit``: keep only requests among the first ``city_limit``
-    searched line numbers (``None`` keeps all).
+    searched line numbers (``None`` keeps all).  ``keep_unmatched``: staged hits
+    include those whose name doesn't match, to be counted.
     """
 
     radius_m: int | None = 50_000
@@ -52,6 +53,7 @@ class LocationOptions:
     stop_at_error: bool = False
     dedup_on: tuple[str, ...] = ("lat", "lon")
     city_limit: int | None = None
+    keep_unmatched: bool = False
 
 
 AS_CODED = LocationOptions(stop_at_mismatch=True, stop_at_error=True, dedup_on=("lat",),
@@ -96,10 +98,13 @@ def staged_hits(hits: DataFrame, details: DataFrame, denied_types: DataFrame,
     (keyword, line_no, hit_rank);
     ``details`` is the current details table (one row per place).
     """
-    scored = score_pairs(hits, "keyword", "name", ("token_set",))
-    joined = L.join_details(scored, details, "left")
-    staged = (joined
-              .withColumn("matched", F.col("token_set") > F.lit(float(options.threshold)))
+    matched = F.col("token_set") > F.lit(float(options.threshold))
+    scored = score_pairs(hits, "keyword", "name", ("token_set",)).withColumn("matched", matched)
+    if options.stop_at_mismatch:
+        scored = _before_first(scored, ~F.col("matched"))
+    elif not options.keep_unmatched:
+        scored = scored.where("matched")  # only these need details
+    staged = (L.join_details(scored, details, "left")
               .withColumn("with_details", L.details_ok())
               .withColumn("reject_reason", F.when(L.details_ok(), L.reject_reason()))
               .withColumn("warning", F.when(L.details_ok(), L.record_warning())))
@@ -107,20 +112,18 @@ def staged_hits(hits: DataFrame, details: DataFrame, denied_types: DataFrame,
     staged = staged.withColumn("open", F.col("valid") & L.not_closed())
     staged = L.with_denied_flag(staged, denied_types)
     staged = staged.withColumn("relevant", F.col("open") & ~F.col("denied"))
-    if options.stop_at_mismatch or options.stop_at_error:
-        stop = F.lit(False)
-        if options.stop_at_mismatch:
-            stop = stop | ~F.col("matched")
-        if options.stop_at_error:
-            stop = stop | (F.col("with_details") & F.col("reject_reason").isNotNull())
-        # Requests hold at most one page of hits, so this window's groups are small.
-        upto = Window.partitionBy("keyword", "line_no").orderBy("hit_rank").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        staged = staged.withColumn("_stopped", F.max(stop.cast("int")).over(upto) > 0)
-        passes = ~F.col("_stopped")
-    else:
-        passes = F.lit(True)
-    return staged.withColumn("kept", passes & F.col("matched") & F.col("relevant"))
+    if options.stop_at_error:
+        staged = _before_first(staged, F.col("matched") & F.col("reject_reason").isNotNull(), keep_it=True)
+    return staged.withColumn("kept", F.col("matched") & F.col("relevant"))
+
+
+def _before_first(hits: DataFrame, stop: Column, keep_it: bool = False) -> DataFrame:
+    """Each request's hits ranked before its first one where ``stop`` holds, and that one if ``keep_it``."""
+    # Requests hold at most one page of hits, so this window's groups are small.
+    upto = Window.partitionBy("keyword", "line_no").orderBy("hit_rank").rowsBetween(
+        Window.unboundedPreceding, -1 if keep_it else Window.currentRow)
+    stopped = F.coalesce(F.max(stop.cast("int")).over(upto), F.lit(0))
+    return hits.withColumn("_stopped", stopped).where(F.col("_stopped") == 0).drop("_stopped")
 
 
 def materialize(df: DataFrame) -> DataFrame:
