@@ -14,6 +14,9 @@ half of the table only fills many annuli.
 lies in.  Each query first visits its nearest annuli; its k-th best score so far
 then bounds how far better ones can be, and it visits all others within that
 distance.  Nothing is estimated: what is left out cannot be among the first k.
+
+**Long vectors.**  Doubles don't hold the products of very long vectors exactly, so these
+have no place in the index.  They are compared with all others in blocks, by whole numbers.
 """
 
 from __future__ import annotations
@@ -34,8 +37,10 @@ ANNULUS = 1024
 MAX_ANNULI = 1 << 16
 FIRST_ANNULI = 4
 QUERIES = 1024
-#: Doubles hold all products up to this squared length exactly; longer vectors take no part.
+#: Doubles hold all products up to this squared length exactly; longer vectors are compared by whole numbers.
 MAX_SQUARE = float(1 << 53)
+#: Parts that blocks of vectors are dealt to where all are compared with all queries.
+PARTS = 32
 #: Allowance for rounded distances, as a share of M.
 SLACK = 1e-6
 
@@ -54,30 +59,55 @@ def _matrix(column: pa.ListArray, rows: int) -> np.ndarray:
 
 def _best(scores: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each query the places of its k best scores, ties to smaller ids, without its own id."""
-    scores[own[:, None] == ids[None, :]] = -np.inf
+    none = -np.inf if scores.dtype.kind == "f" else np.iinfo(scores.dtype).min
+    scores[own[:, None] == ids[None, :]] = none
     if scores.shape[1] > k:
         least = np.partition(scores, -k, axis=1)[:, -k]
     else:
-        least = np.full(len(scores), -np.inf)
+        least = np.full(len(scores), none)
     for i, row in enumerate(scores):
-        at = np.flatnonzero((row >= least[i]) & (row > -np.inf))
+        at = np.flatnonzero((row >= least[i]) & (row > none))
         yield i, at[np.lexsort((ids[at], -row[at]))[:k]]
 
 
+def _products(q: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """Exact products of whole numbers of any size; those beyond 64 bits become the largest or smallest number."""
+    most = np.iinfo(np.int64).max
+    whole = lambda a: np.where(np.abs(a) < most, a, 0).astype(np.int64) + np.where(a >= most, most, 0) - np.where(
+        a <= -most, most, 0)
+    # Sums of 64-bit numbers wrap around, so one that fits in the end is right whatever came between.
+    exact, about = whole(q) @ whole(v).T, q @ v.T
+    return np.where(np.abs(about) < most, exact, np.where(about > 0, most, -most))
+
+
+def _blocks(rows: DataFrame, ids: str, vectors: str) -> DataFrame:
+    """Rows (id, v) put together to blocks with all their ids and all their components."""
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, QUERIES) for i in range(0, batch.num_rows, QUERIES)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([part["id"].to_numpy()], pa.list_(pa.int64())),
+                     pa.array([part["v"].flatten().to_numpy()], pa.list_(pa.float64()))], [ids, vectors])
+
+    return rows.select("id", "v").mapInArrow(packed, f"{ids} array<long>, {vectors} array<double>")
+
 def top_k(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id",
           vector_col: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): the k highest products of every query with the other rows.
 
-    Ties go to the smaller id.  Shorter vectors count as filled up with zeros.
+    Ties go to the smaller id.  Vectors with fewer components count as filled up with zeros.
+    Scores and components beyond 64 bits become the largest or smallest such number.
     Rows with a query's own id are no candidates for it.
     """
     sound = vectors.select(F.col(id_col).alias("id"), whole_numbers(F.col(vector_col)).alias("v"),
                            F.coalesce(is_query, F.lit(False)).alias("asks")).where("v is not null and id is not null")
     squared = sound.withColumn("square", F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
-    points = staged(squared.where(F.col("square") < MAX_SQUARE), "nearest")
-    stats = points.agg(F.max("square").alias("top"), F.max(F.size("v")).alias("width"), F.count("*").alias("n")).first()
+    points = staged(squared.withColumn("short", F.col("square") < MAX_SQUARE), "nearest")
+    stats = points.agg(F.max(F.when(F.col("short"), F.col("square"))).alias("top"), F.max(F.size("v")).alias("width"),
+                       F.count_if("short").alias("n"), F.count_if(~F.col("short")).alias("long")).first()
     top, width, n = stats.top or 0.0, max(1, stats.width or 0), stats.n
-    padded = points.withColumn("v", F.concat("v", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("v"))))
+    every = points.withColumn("v", F.concat("v", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("v"))))
+    padded = every.where("short")
     chosen = padded.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).select("v").collect()
     pivots = np.array([r.v for r in chosen], float).reshape(-1, width)
     lifts = np.sqrt(np.maximum(0, top - (pivots ** 2).sum(1)))
@@ -136,22 +166,33 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_
 
         return planned
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                own, ids, q, v = (batch[c][i].values.to_numpy() for c in ("own", "ids", "q", "vectors"))
-                scores = q.reshape(-1, width) @ v.reshape(-1, width).T
-                kept = [(own[j], ids[at], scores[j, at]) for j, at in _best(scores, ids, own, k)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat([a for a, _, _ in kept], [len(b) for _, b, _ in kept]).astype(np.int64)),
-                     pa.array(np.concatenate([b for _, b, _ in kept])),
-                     pa.array(np.concatenate([c for _, _, c in kept]).astype(np.int64))],
-                    ["query_id", "vec_id", "score"])
+    def scored(products):
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for i in range(batch.num_rows):
+                    own, ids, q, v = (batch[c][i].values.to_numpy() for c in ("own", "ids", "q", "vectors"))
+                    scores = products(q.reshape(-1, width), v.reshape(-1, width))
+                    kept = [(own[j], ids[at], scores[j, at]) for j, at in _best(scores, ids, own, k)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.repeat([a for a, _, _ in kept], [len(b) for _, b, _ in kept]).astype(np.int64)),
+                         pa.array(np.concatenate([b for _, b, _ in kept])),
+                         pa.array(np.concatenate([c for _, _, c in kept]).astype(np.int64))],
+                        ["query_id", "vec_id", "score"])
+
+        return score
+
+    found = "query_id long, vec_id long, score long"
+
+    def compare(queries: DataFrame, others: DataFrame) -> DataFrame:
+        """The k best of ``others`` for each query, block by block."""
+        asking = _blocks(queries, "own", "q").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+        asked = _blocks(others, "ids", "vectors").withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(PARTS)).cast("int"))
+        return asking.join(asked, "part").select("own", "q", "ids", "vectors").mapInArrow(scored(_products), found)
 
     def search(queries: DataFrame, first: bool) -> DataFrame:
         plan = queries.mapInArrow(visits(first), "annulus long, own array<long>, q array<double>")
         return (plan.join(index.select("annulus", "ids", "vectors"), "annulus").select("own", "q", "ids", "vectors")
-                .mapInArrow(scored, "query_id long, vec_id long, score long"))
+                .mapInArrow(scored(lambda q, v: q @ v.T), found))
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = lambda found: found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
@@ -159,7 +200,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_
     nearby = staged(ranked(search(queries.withColumn("least", F.lit(None).cast("double")), True)), "nearest")
     least = nearby.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").cast("double").alias("least"))
     further = search(queries.join(least, "id", "left"), False)
-    return ranked(nearby.drop("rank").unionByName(further)).select("query_id", "rank", "vec_id", "score")
+    hits = nearby.drop("rank").unionByName(further)
+    if stats.long:
+        asks = every.where("asks").dropDuplicates(["id"])
+        hits = (hits.unionByName(compare(asks, every.where(~F.col("short"))))
+                .unionByName(compare(asks.where(~F.col("short")), padded)))
+    return ranked(hits).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

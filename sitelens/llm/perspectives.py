@@ -14,7 +14,7 @@ execution splits for a conversation that holds a large share of all turns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.llm.tables import read_text_table
@@ -23,6 +23,15 @@ from sitelens.session import staged
 START, END = "<|im_start|>", "<|im_end|>"
 #: Speaker of messages that are nobody's, and name of speakers without one.
 SYSTEM, UNNAMED = "system", "unnamed"
+#: Characters that can't stand in a name, in the order they are replaced.  Names that differ stay different.
+ESCAPED = {"%": "%25", "_": "%5F", " ": "_", "\t": "%09", "\n": "%0A", "\v": "%0B", "\f": "%0C", "\r": "%0D",
+           "<": "%3C", ">": "%3E", "|": "%7C"}
+
+
+def _escaped(name: Column) -> Column:
+    for character, written in ESCAPED.items():
+        name = F.replace(name, F.lit(character), F.lit(written))
+    return name
 
 
 def perspectives(turns: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn",
@@ -32,6 +41,7 @@ def perspectives(turns: DataFrame, conversation_col: str = "conv_id", turn_col:
     ``rendered`` is the turn as it stands in the dialogue; its characters from
     ``mask_start`` to before ``mask_end`` are trained on (none where both are 0).
     Marks of the format in a text lose their bars, so no text can end a turn.
+    In names a space becomes ``_`` and other marks their code after ``%``.
     A null text is an empty message, and null or empty speakers share one name.
     Rows that repeat a turn are rendered each.  A conversation of system messages
     alone has no perspective and gives no rows.
@@ -39,7 +49,7 @@ def perspectives(turns: DataFrame, conversation_col: str = "conv_id", turn_col:
     speaker = F.when(F.trim(speaker_col) != "", F.trim(speaker_col)).otherwise(UNNAMED)
     said = turns.select(
         F.col(conversation_col).alias("conversation"), F.col(turn_col).alias("turn"),
-        F.regexp_replace(F.coalesce(speaker, F.lit(UNNAMED)), r"[\s<>|]+", "_").alias("speaker"),
+        _escaped(F.coalesce(speaker, F.lit(UNNAMED))).alias("speaker"),
         F.regexp_replace(F.coalesce(text_col, F.lit("")), r"<\|(im_start|im_end)\|>", "<$1>").alias("text"))
     speakers = staged(said.where(F.col("speaker") != SYSTEM)
                       .select(F.col("conversation").alias("_in"), F.col("speaker").alias("perspective")).distinct(),

@@ -1,6 +1,9 @@
 WITH said AS (
     SELECT conv_id, turn,
-           regexp_replace(CASE WHEN trim(role) <> '' THEN trim(role) ELSE 'unnamed' END, '[\s<>|]+', '_', 'g') AS speaker,
+           replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(
+               CASE WHEN trim(role) <> '' THEN trim(role) ELSE 'unnamed' END,
+               '%', '%25'), '_', '%5F'), ' ', '_'), chr(9), '%09'), chr(10), '%0A'), chr(11), '%0B'), chr(12), '%0C'),
+               chr(13), '%0D'), '<', '%3C'), '>', '%3E'), '|', '%7C') AS speaker,
            regexp_replace(coalesce(text, ''), '<\|(im_start|im_end)\|>', '<\1>', 'g') AS text
     FROM conversations
 ), speakers AS (

@@ -26,6 +26,12 @@ def test_odd_vectors(spark):
     table = spark.createDataFrame([(i, v, 0.5) for i, v in rows], "vec_id long, embedding array<double>, v double")
     got = sorted(map(tuple, top_k(table, F.col("vec_id") % 100 == 0).collect()))
     assert got == _brute(rows, lambda i: i % 100 == 0)
+    # Vectors too long for exact products of doubles, among them queries, ties and neighbours one unit apart.
+    big = [(7000 + i, [2.0 ** rng.randrange(8, 21) * rng.choice((-1, 1)) + i / 1024 for _ in range(8)]) for i in range(250)]
+    big += [(7300, big[0][1]), (7301, big[0][1]), (7302, [0.0] * 7 + [2.0 ** 20])]
+    both = table.unionByName(spark.createDataFrame([(i, v, 0.5) for i, v in big], table.schema))
+    got = sorted(map(tuple, top_k(both, F.col("vec_id") % 100 == 0).collect()))
+    assert got == _brute(rows + big, lambda i: i % 100 == 0)
     few = table.where("vec_id < 4")
     assert sorted(map(tuple, top_k(few, F.col("vec_id") < 2).collect())) == _brute(rows[:4], lambda i: i < 2)
     assert top_k(table.limit(0), F.lit(True)).count() == 0

@@ -23,6 +23,15 @@ def test_masks_and_names(spark):
     assert perspectives(turns.limit(0)).count() == 0
 
 
+def test_similar_names_stay_apart(spark):
+    names = ["Bob B", "Bob_B", "Bob  B", "Bob\tB", "Bob%5FB", "Bob<B", "Bob|B"]  # made up for the test
+    turns = spark.createDataFrame([(1, i, n, "x") for i, n in enumerate(names)], "conv_id long, turn long, role string, text string")
+    got = perspectives(turns).collect()
+    assert len(got) == len(names) ** 2
+    assert all(not re.search(r"[\s<>|]", r.speaker) for r in got)
+    assert sum(r.role == "assistant" for r in got) == len(names)
+
+
 def test_equals_sql(spark, data_root):
     query = pathlib.Path(module.__file__).with_suffix(".sql").read_text()
     for name in ("sf0.01", "odd"):
