@@ -10,7 +10,7 @@ from sitelens.operators import locations as L
 from sitelens.operators import search as S
 from sitelens.operators.approx import approx_quantiles_per_key
 from sitelens.operators.coverage import covering_centres
-from sitelens.plans.corpus import CorpusSearch, locate_companies as _locate_companies
+from sitelens.plans.corpus import CorpusSearch, locate_companies as _locate_companies, places_from_answers
 from sitelens.plans.inputs import city_centres, company_keywords, search_cities
 from sitelens.plans.locations import materialize
 from sitelens.session import fresh_dir
@@ -82,6 +82,17 @@ def locate_companies(spark: SparkSession, folder: str, out: str | None = None,
     return store.read_locations_jsonl(spark, path)
 
 
+def build_place_corpus(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the places known from stored answers to ``out`` (overwritten) and return that table.
+
+    The search jobs read it in place of a given corpus when it is written as the
+    ``places`` table of their folder, so further companies need no new requests.
+    """
+    t = Tables(spark, folder)
+    return store.write_table(places_from_answers(t.search_responses, t.detail_responses),
+                             out or fresh_dir(spark, "place_corpus"))
+
+
 def latest_ok_responses(responses: DataFrame, radius_m: int = 50_000, open_now: bool = False,
                         statuses=("OK",)) -> DataFrame:
     return L.latest_response_per_request(responses, radius_m, open_now, statuses)

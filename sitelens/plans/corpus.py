@@ -14,12 +14,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sitelens.operators.search import DEFAULT_PAGE_SIZE, DEFAULT_RADIUS_M, filter_open_now, top_hits_per_request
 from sitelens.plans.inputs import company_keywords, search_cities
 from sitelens.plans.locations import (LocationOptions, materialize, record_quarantine,
                                       records_from_staged, staged_hits)
-from sitelens.sources.responses import latest_details
+from sitelens.sources.responses import ingest_search_responses, latest_details, scan_detail_responses
 
 
 @dataclass(frozen=True)
@@ -64,3 +65,22 @@ def locate_companies(listing: DataFrame, lines: DataFrame, places: DataFrame, de
     options = LocationOptions(threshold=params.threshold)
     staged = materialize(staged_hits(hits, details, denied_types, options))
     return records_from_staged(staged, options), record_quarantine(staged)
+
+
+def places_from_answers(responses: DataFrame, details: DataFrame) -> DataFrame:
+    """A place corpus from stored search and details answers, with the columns of ``places``.
+
+    A place needs latest details that are OK and have coordinates.  Its name is that of its
+    latest hit, as companies are matched on hit names; without a hit it is the details name,
+    and a place with neither is left out.  ``prominence`` is how far above rank 21 its hits
+    stand on average, NULL without a hit.  The answers don't tell whether a place is open now.
+    """
+    hits, _ = ingest_search_responses(responses)
+    named = hits.groupBy("place_id").agg(
+        F.max_by("name", F.struct("fetched_at", "request_id", -F.col("hit_rank"))).alias("hit_name"),
+        (F.lit(21.0) - F.avg("hit_rank")).alias("prominence"))
+    current = latest_details(scan_detail_responses(details)).where(
+        (F.col("status") == "OK") & F.col("lat").isNotNull() & F.col("lng").isNotNull())
+    return current.join(named, "place_id", "left").select(
+        "place_id", F.coalesce("hit_name", "name").alias("name"), "lat", F.col("lng").alias("lon"), "prominence",
+        F.lit(None).cast("boolean").alias("open_now")).where(F.col("name").isNotNull())

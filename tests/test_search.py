@@ -61,3 +61,14 @@ def test_common_words(spark):
             "keyword", "line_no", "hit_rank", "place_id", "name", "shared").collect()}
         assert got == {(r.keyword, c.line_no, i, *hit) for r in keywords.collect() for c in centres.collect()
                        for i, hit in enumerate(_ranked(r.keyword, (c.lat, c.lon), places)[:k], 1)}
+
+
+def test_answers_serve_as_places(spark, data_root, tmp_path):
+    """A folder whose places come from stored answers can be searched like any other."""
+    folder = f"{data_root}/sf0.001"
+    for table in ("company_listing", "city_lines", "detail_responses", "denied_types"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{folder}/{table}.parquet")
+    corpus = search.build_place_corpus(spark, folder, f"{tmp_path}/places.parquet")
+    known = {r.place_id for r in corpus.collect()}
+    top = search.top_hits_per_request(spark, str(tmp_path)).collect()
+    assert top and {r.place_id for r in top} <= known
