@@ -107,10 +107,6 @@ class Vocabulary:
     def end(self) -> int:
         return self.own
 
-    def log_share(self, counts: np.ndarray) -> np.ndarray:
-        """Log10 of a word's share of all words, for words with these counts."""
-        return np.log10((counts + UNSEEN) / (self.words + UNSEEN * (self.known + 1)))
-
     def shares(self) -> np.ndarray:
         """Share of each symbol in the training texts."""
         n = np.concatenate([self.own_counts, [self.texts], self.endings]) + UNSEEN

@@ -19,7 +19,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitelens.llm.tables import read_text_table
+from sitelens.llm.tables import read_text_table, unused_name
 from sitelens.session import fresh_dir, staged
 from sitelens.sources.store import read_current, write_next_version
 
@@ -85,20 +85,21 @@ def shard_records(records: DataFrame, shards: int, folder: str, id_col: str = "d
 
     ``records`` needs an id column and a ``size`` in bytes.  The map in
     ``folder`` is edited to fit, and its new version stored.  Repeated rows take
-    a position each.
+    a position each.  Columns named shard or position are replaced, all others are kept.
     """
     spark = records.sparkSession
-    slotted = staged(records.withColumn("vslot", slot_of(id_col)), "sharding")
-    sizes = slot_sizes(slotted)
+    vslot, offset, nth = (unused_name(records, name) for name in ("vslot", "offset", "nth"))
+    slotted = staged(records.withColumn(vslot, slot_of(id_col)), "sharding")
+    sizes = slot_sizes(slotted.select(F.col(vslot).alias("vslot"), "size"))
     placed = balance(sizes, shards, current=load_map(spark, folder))
     version = save_map(spark, placed, sizes, folder)
     before = Window.partitionBy("shard").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     slots = spark.read.schema(MAP_SCHEMA).parquet(version).select(
-        F.col("slot").alias("vslot"), "shard", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"))
+        F.col("slot").alias(vslot), "shard", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias(offset))
     others = [c for c in records.columns if c not in ("shard", "position")]
-    in_slot = F.row_number().over(Window.partitionBy("vslot").orderBy(id_col))
-    return (slotted.select(*others, "vslot", in_slot.alias("nth")).join(F.broadcast(slots), "vslot")
-            .select(*others, "shard", (F.col("offset") + F.col("nth") - 1).alias("position")))
+    in_slot = F.row_number().over(Window.partitionBy(vslot).orderBy(id_col))
+    return (slotted.select(*others, vslot, in_slot.alias(nth)).join(F.broadcast(slots), vslot)
+            .select(*others, "shard", (F.col(offset) + F.col(nth) - 1).alias("position")))
 
 
 def document_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:

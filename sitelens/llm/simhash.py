@@ -33,7 +33,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm.tables import read_text_table
+from sitelens.llm.tables import read_text_table, unused_name
 from sitelens.operators.components import connected_components
 from sitelens.session import staged
 
@@ -135,10 +135,11 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # Written with a number of its own, each row can be told from others with its id.
     row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"),
                    F.monotonically_increasing_id().alias("number"))
-    numbered = staged(docs.withColumn("_row", row), "simhash")
-    groups = near_duplicate_groups(numbered, "_row", text_col, shingle, max_distance)
-    copies = groups.where("_row.number != component_id.number").select(F.col("_row.number").alias("_number"))
-    return numbered.join(copies, F.col("_row.number") == F.col("_number"), "left_anti").select(docs.columns)
+    own, other = unused_name(docs, "_row"), unused_name(docs, "_number")
+    numbered = staged(docs.withColumn(own, row), "simhash")
+    groups = near_duplicate_groups(numbered, own, text_col, shingle, max_distance)
+    copies = groups.where(f"{own}.number != component_id.number").select(F.col(f"{own}.number").alias(other))
+    return numbered.join(copies, F.col(f"{own}.number") == F.col(other), "left_anti").select(docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,3 +52,10 @@ def test_documents(spark, data_root):
             positions[r.shard].append(r.slot)
         assert set(sizes) == set(range(24)) and max(sizes.values()) < 1.05 * min(sizes.values())
         assert all(sorted(p) == list(range(len(p))) for p in positions.values())
+
+
+def test_clashing_columns_are_kept(spark, tmp_path):
+    names = ["doc_id", "size", "offset", "nth", "vslot", "vslot_"]
+    docs = spark.createDataFrame([(i, 5, -i, 2 * i, 3 * i, 4 * i) for i in range(50)], [f"{n}" for n in names])
+    rows = shard_records(docs, 2, str(tmp_path / "map")).collect()
+    assert sorted(tuple(r[n] for n in names) for r in rows) == sorted(map(tuple, docs.collect()))

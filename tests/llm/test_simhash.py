@@ -97,3 +97,9 @@ def test_documents(spark, data_root):
         labels = _components(values)
         want = {(r.doc_id, f"{v:016x}", rows[label].doc_id) for r, v, label in zip(rows, values, labels)}
         assert {tuple(r) for r in document_groups(spark, folder).collect()} == want
+
+
+def test_clashing_columns_are_kept(spark):
+    docs = spark.createDataFrame([(1, "a b c d", "x", 1), (2, "a b c d", "y", 2), (3, "e f g h", "z", 3)],
+                                 "doc_id long, text string, _row string, _number int")
+    assert sorted(map(tuple, drop_near_duplicates(docs).collect())) == [(1, "a b c d", "x", 1), (3, "e f g h", "z", 3)]
