@@ -35,8 +35,7 @@ from sitelens.session import fresh_dir
 
 END_ID = 0
 BLOCK_IDS = 1 << 20
-#: Times that frequent pairs are replaced, and how often a pair must occur in its block.
-PASSES = 4
+#: Pairs that occur this often in their block are replaced, until none is left.
 LEAST_COUNT = 16
 BINS = 1 << 18
 MIX = np.int64(0x1E3779B97F4A7C15)
@@ -57,33 +56,33 @@ def compress(ids: np.ndarray, vocabulary: int) -> Grammar:
     """The grammar of one block of ids below ``vocabulary``."""
     symbols = ids.astype(np.int32)
     left, right, lengths = (np.zeros(0, np.int32) for _ in range(3))
-    for _ in range(PASSES):
-        if len(symbols) < 2:
-            break
-        # Pairs are counted in bins; one pair stands for its bin, others in it wait for the next pass.
+    while len(symbols) > 1:
         pairs = symbols[:-1].astype(np.int64) << 32 | symbols[1:]
+        # A pair is at most as frequent as its bin, so only pairs of full bins are counted one by one.
         bins = (pairs * MIX >> 40) % BINS
-        stands = np.zeros(BINS, np.int64)
-        stands[bins] = pairs
         at = np.flatnonzero((np.bincount(bins, minlength=BINS) >= LEAST_COUNT)[bins])
-        at = at[stands[bins[at]] == pairs[at]]
-        at = at[(np.bincount(bins[at], minlength=BINS) >= LEAST_COUNT)[bins[at]]]
+        distinct, which, counts = np.unique(pairs[at], return_inverse=True, return_counts=True)
+        frequent = (counts >= LEAST_COUNT)[which]
+        at, which = at[frequent], which[frequent]
         if not len(at):
             break
-        # Of pairs that overlap in a row, every other one is replaced.
+        # Of pairs that overlap in a row, every other one is replaced; that ends the others too.
         opens = np.diff(at, prepend=-2) > 1
         place = np.arange(len(at))
-        at = at[(place - np.maximum.accumulate(np.where(opens, place, 0))) % 2 == 0]
-        used = np.flatnonzero(np.bincount(bins[at], minlength=BINS))
-        rule = np.zeros(BINS, np.int32)
+        replaced = (place - np.maximum.accumulate(np.where(opens, place, 0))) % 2 == 0
+        at, which = at[replaced], which[replaced]
+        used = np.flatnonzero(np.bincount(which, minlength=len(distinct)))
+        rule = np.zeros(len(distinct), np.int32)
         rule[used] = np.arange(len(used))
-        a, b = (stands[used] >> 32).astype(np.int32), stands[used].astype(np.int32)
+        a, b = (distinct[used] >> 32).astype(np.int32), distinct[used].astype(np.int32)
         size = lambda s: np.where(s < vocabulary, 1, np.append(lengths, 0)[np.maximum(s - vocabulary, -1)])
         first = vocabulary + len(left)
         new = (size(a) + size(b)).astype(np.int32)
         left, right, lengths = np.append(left, a), np.append(right, b), np.append(lengths, new)
-        symbols[at] = first + rule[bins[at]]
-        symbols = np.delete(symbols, at + 1)
+        symbols[at] = first + rule[which]
+        kept = np.ones(len(symbols), bool)
+        kept[at + 1] = False
+        symbols = symbols[kept]
     return Grammar(vocabulary, left, right, lengths, symbols)
 
 

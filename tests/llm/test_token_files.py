@@ -1,9 +1,11 @@
 """Grammars expand to what went in, and files hold the tokenizer's ids in order."""
 
 import zlib
+from collections import Counter
 
 import numpy as np
-from sitelens.llm.token_files import compress, document_token_files, expand, read_documents, write_token_files
+from sitelens.llm.token_files import (LEAST_COUNT, compress, document_token_files, expand, read_documents,
+                                      write_token_files)
 from sitelens.llm.word_bpe import tokenizer_definition
 from tokenizers import Tokenizer
 
@@ -18,6 +20,8 @@ def test_grammars_expand_to_their_ids():
         assert (expand(grammar) == ids).all() and len(expand(grammar)) == len(ids)
         for start, end in np.sort(rng.integers(0, len(ids) + 1, (30, 2))):
             assert (expand(grammar, start, end) == ids[start:end]).all()
+        pairs = Counter(zip(grammar.symbols[:-1].tolist(), grammar.symbols[1:].tolist()))
+        assert max(pairs.values(), default=0) < LEAST_COUNT
     assert len(grammar.symbols) < len(ids) / 5
 
 
