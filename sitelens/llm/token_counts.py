@@ -87,9 +87,8 @@ class Counter:
         return tokens[-1]
 
 
-def as_lists(texts: pa.Array) -> pa.ListArray:
-    """Each text as a list of itself."""
-    return pa.ListArray.from_arrays(pa.array(range(len(texts) + 1), pa.int32()), texts)
+#: Where texts with runs of spaces are cut: only the first space of a run goes, so the run stays with the next word.
+RUN_START = re.compile(f"(?<=[^ {SPACE}]) ")
 
 
 @lru_cache(maxsize=2)
@@ -114,11 +113,12 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text"
         for batch in batches:
             for part in slices(batch, pc.binary_length(batch[text_col])):
                 texts = pc.fill_null(part[text_col], "")
-                # Pieces of several spaces could span a cut, so such texts are one word.
-                whole = pc.match_substring_regex(texts, "^ |  ").to_numpy(zero_copy_only=False)
+                # Pieces of several spaces could span a cut within a run of them.
+                runs = pc.match_substring_regex(texts, f"^ |[ {SPACE}] ").to_numpy(zero_copy_only=False)
                 n = np.zeros(len(texts), np.int64)
-                for some, words in ((~whole, pc.split_pattern(texts.filter(pa.array(~whole)), " ")),
-                                    (whole, as_lists(texts.filter(pa.array(whole))))):
+                for some, words in ((~runs, pc.split_pattern(texts.filter(pa.array(~runs)), " ")),
+                                    (runs, pa.array(map(RUN_START.split, texts.filter(pa.array(runs)).to_pylist()),
+                                                    pa.list_(pa.string())))):
                     counts, _ = lexicon.look_up(words.flatten())
                     n[some] = np.diff(np.append(0, np.cumsum(counts))[row_bounds(words)])
                 n[pc.equal(texts, "").to_numpy(zero_copy_only=False)] = 0

@@ -2,11 +2,11 @@
 
 import random
 
-from sitelens.llm.token_counts import Counter, count_tokens, document_token_counts, read_vocabulary
+from sitelens.llm.token_counts import RUN_START, Counter, count_tokens, document_token_counts, read_vocabulary
 from tokenizers import Tokenizer, models
 
 TEXTS = [None, "", " ", "a", "a  b", " lead", "trail ", "It was\nthe best of times,\t\tit was", "😀 漢字 한국어 ʬʬ", "x<0x0A>y",
-         "<unk> </s>", "the " * 3000, "w" * 2000, "a▁b ▁", "a"]
+         "<unk> </s>", "the " * 3000, "w" * 2000, "a▁b ▁", "a", "  two  spaces   and    more ", "a▁ b ▁ c ▁▁  d", "\0  x"]
 
 
 def _tokenizer(vocabulary, by_bytes):
@@ -38,6 +38,10 @@ def test_odd_texts(spark):
     assert count_tokens(docs.limit(0), vocabulary).count() == 0
 
 
+def test_runs_of_spaces_do_not_make_a_text_one_word():
+    assert RUN_START.split("One.  Two   three four ") == ["One.", " Two", "  three", "four", ""]
+
+
 def test_documents(spark, data_root):
     tokenizer = _tokenizer(read_vocabulary("piece_bpe_32k.model"), True)
     for name in ("sf0.001", "odd"):
