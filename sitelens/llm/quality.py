@@ -6,7 +6,8 @@ other marks) and how its words spread over a language's most common words.  The
 measure is the Jensen-Shannon distance, from 0 (the same distribution) to 1 (nothing
 in common), to the nearest language.  Text in capitals, text strewn with marks, and
 lists without function words lie far from every language.  Few characters or
-words say little about a distribution, so shorter texts are not judged by it.
+words say little about a distribution, so shorter texts are not judged by it; nor are
+the words of a text in a language that has no reference.
 
 Everything is a column expression over one scan of the table: no shuffle, and no
 state beyond the row at hand.
@@ -51,7 +52,7 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 #: Texts below these lengths are not judged by their distribution.
-MIN_CHARACTERS_COMPARED = 100
+MIN_CHARACTERS_COMPARED = 200
 MIN_WORDS_COMPARED = 60
 MAX_CHARACTER_DISTANCE = 0.25
 MAX_WORD_DISTANCE = 0.28
@@ -94,21 +95,25 @@ def distance(counts: Column, total: Column, shares: tuple[float, ...]) -> Column
     return F.when(total > 0, F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda a, b: a + b))))
 
 
-def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
             references: Mapping[str, Reference] = REFERENCES) -> DataFrame:
     """Counts, distances and verdict of every row, under its id.
 
     A null text counts as an empty one, which fails for want of words.  Repeated
-    rows give repeated results.
+    rows give repeated results.  Where ``lang_col`` names a language without a
+    reference, ``word_distance`` is null and does not count; a text whose language is
+    null, or a table without that column, is compared with all references.
     """
     text = F.col("text")
+    lang = F.col(lang_col) if lang_col in docs.columns else F.lit(None)
     common = sorted({word for r in references.values() for word in r.words})
-    split = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).select(
-        "id", "text", F.array_remove(F.split(text, f"{WHITE_SPACE}+"), "").alias("words"),
+    split = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+                        F.coalesce(lang.isin(*references), F.lit(True)).alias("comparable")).select(
+        "id", "text", "comparable", F.array_remove(F.split(text, f"{WHITE_SPACE}+"), "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(NON_SPACE)).alias("lines"))
     # Most of a text is removed in one pass; what is left is short and read again for each class.
     counted = split.withColumn("marks", F.regexp_replace(text, LOWER_CASE_AND_SPACE, "")).select(
-        "id", "words", F.size("words").alias("n_words"),
+        "id", "comparable", "words", F.size("words").alias("n_words"),
         F.char_length(F.array_join("words", "")).alias("word_chars"),
         _characters_of(F.col("marks"), "[^#*$%&|<>]+").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
@@ -137,8 +142,9 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         repeated_words(F.col("words"), F.col("hashes")).alias("n_repeat_words"),
         nearest([distance(classes, F.col("n_chars"), r.characters) for r in references.values()])
         .alias("character_distance"),
-        nearest([distance(word_counts(r.words), F.col("n_words"), (*r.words.values(), 1 - sum(r.words.values())))
-                 for r in references.values()]).alias("word_distance"))
+        F.when(F.col("comparable"), nearest([
+            distance(word_counts(r.words), F.col("n_words"), (*r.words.values(), 1 - sum(r.words.values())))
+            for r in references.values()])).alias("word_distance"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     far = ((F.col("n_chars") >= MIN_CHARACTERS_COMPARED) & (F.col("character_distance") > MAX_CHARACTER_DISTANCE)
            | (F.col("n_words") >= MIN_WORDS_COMPARED) & (F.col("word_distance") > MAX_WORD_DISTANCE))
@@ -152,7 +158,8 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def good_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass the rules, as they are."""
-    whole = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"))
+    lang = [F.col("lang")] if "lang" in docs.columns else []
+    whole = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"), *lang)
     # A filter moves below columns that are computed from the row alone, and would then work out
     # every count again for each word; a row number keeps it above them.
     numbered = quality(whole, "row").withColumn("number", F.monotonically_increasing_id())

@@ -65,6 +65,27 @@ def test_counts_and_verdicts(spark):
         (i, t) for i, t in enumerate([*TEXTS, PROSE]) if got[i].kept)
 
 
+POLISH = ("Wczesnym rankiem targ nad rzeką powoli się zapełniał, a ludzie z okolicznych wsi przynosili chleb, ser i jabłka. "
+          "Stary młynarz opowiadał dzieciom, jak kiedyś zimą most zamarzł i nikt nie mógł przejść na drugi brzeg. "
+          "Potem wszyscy wracali do domów, bo nad wzgórzami zbierały się chmury i pachniało deszczem. "
+          "Wieczorem w kuchni paliło się światło, babcia gotowała zupę, a my czytaliśmy listy od wuja z dalekiego miasta.")
+RUSSIAN = ("Рано утром рынок у реки медленно наполнялся людьми, и крестьяне из соседних деревень приносили хлеб, сыр и яблоки. "
+           "Старый мельник рассказывал детям, как однажды зимой мост замёрз и никто не мог перейти на другой берег. "
+           "Потом все возвращались домой, потому что над холмами собирались тучи и пахло дождём. Вечером на кухне горел "
+           "свет, бабушка варила суп, а мы читали письма от дяди из далёкого города и думали о лете, о море и о дороге.")
+
+
+def test_prose_in_languages_without_reference(spark):
+    rows = [(1, POLISH, "pl"), (2, RUSSIAN, "ru"), (3, PROSE * 2, "en"), (4, PROSE * 2, None),
+            (5, POLISH.upper().replace(" ", "!! "), "pl"), (6, " ".join(f"item{i} value" for i in range(90)), "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r for r in quality(docs).collect()}
+    assert all(got[i].n_words >= 60 for i in (1, 2, 6)) and got[1].word_distance is None
+    assert {i for i, r in got.items() if r.kept} == {1, 2} | {i for i in (3, 4) if not got[i].base_failed}
+    assert not got[5].base_failed and not got[6].base_failed
+    assert {r.doc_id for r in good_documents(docs).collect()} == {i for i, r in got.items() if r.kept}
+
+
 def test_documents(spark, data_root):
     for name in ("sf0.01", "odd"):
         folder = f"{data_root}/{name}"
