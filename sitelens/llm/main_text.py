@@ -35,6 +35,10 @@ HASHED = 64
 HIDDEN = 12
 EPOCHS = 12
 PAGES_AT_ONCE = 32
+#: Blocks that are labelled together, shorter pages padded to the longest; one page if it has more.
+BLOCKS_AT_ONCE = 1 << 14
+#: Characters of html whose blocks are held at a time, or one page if that is longer.
+CHARACTERS_AT_ONCE = 4 << 20
 SEED = 11
 
 #: Elements whose text runs on in the line around it.
@@ -93,6 +97,7 @@ class _Blocks(HTMLParser):
         self.unseen = 0
         self.text: list[str] = []
         self.path: frozenset[str] = frozenset()
+        self.paths: dict[frozenset[str], frozenset[str]] = {}  # each distinct path is kept once
 
     def finish(self) -> None:
         if text := " ".join("".join(self.text).split()):
@@ -124,7 +129,8 @@ class _Blocks(HTMLParser):
             return
         names = {word for key, value in attrs if key in ("class", "id", "role") and value
                  for word in re.findall("[a-z]+", value.lower())}
-        self.open.append((tag, self.open[-1][1] | {tag} | names if tag not in INLINE else self.open[-1][1]))
+        path = self.open[-1][1] | {tag} | names if tag not in INLINE else self.open[-1][1]
+        self.open.append((tag, self.paths.setdefault(path, path)))
         self.unseen += tag in UNSEEN
 
     def handle_endtag(self, tag):
@@ -170,6 +176,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    if len(pages) == 1:
+        return pages[0][:, None], np.ones((len(pages[0]), 1, 1), np.float32)
     longest = max(map(len, pages))
     x = np.zeros((longest, len(pages), 2 * HASHED), np.float32)
     there = np.zeros((longest, len(pages), 1), np.float32)
@@ -189,10 +197,11 @@ class Labeller:
                              f"{way}_b": np.repeat(np.float32([0, 1, 0, 0]), HIDDEN)}
 
     def _read(self, way: str, x: np.ndarray, there: np.ndarray, steps: list | None = None) -> np.ndarray:
-        """Hidden states along the first axis; ``steps`` gets what the gradient needs."""
+        """Hidden states of all blocks, read ``ahead`` or ``back``; ``steps`` gets what the gradient needs."""
+        turn = 1 if way == "ahead" else -1
         h = c = np.zeros((x.shape[1], HIDDEN), np.float32)
         inputs, states = x @ self.weights[f"{way}_x"] + self.weights[f"{way}_b"], []
-        for entry, real in zip(inputs, there):
+        for entry, real in zip(inputs[::turn], there[::turn]):
             gates = entry + h @ self.weights[f"{way}_h"]
             i, f, o = (_sigmoid(gates[:, k * HIDDEN:(k + 1) * HIDDEN]) for k in range(3))
             g = np.tanh(gates[:, 3 * HIDDEN:])
@@ -201,12 +210,11 @@ class Labeller:
                 steps.append((h, c, i, f, o, g, new))
             h, c = real * o * np.tanh(new) + (1 - real) * h, real * new + (1 - real) * c
             states.append(h)
-        return np.stack(states)
+        return np.stack(states)[::turn]
 
     def scores(self, x: np.ndarray, there: np.ndarray, steps: tuple | None = None) -> tuple[np.ndarray, np.ndarray]:
         ahead, back = steps or (None, None)
-        states = np.concatenate([self._read("ahead", x, there, ahead),
-                                 self._read("back", x[::-1], there[::-1], back)[::-1]], 2)
+        states = np.concatenate([self._read("ahead", x, there, ahead), self._read("back", x, there, back)], 2)
         return states @ self.weights["out"] + self.weights["bias"], states
 
     def gradients(self, x: np.ndarray, there: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
@@ -237,13 +245,16 @@ class Labeller:
 
     def label(self, pages: list[list[Block]]) -> list[np.ndarray]:
         """For each page, which of its blocks are main text."""
-        rows = [features(page) for page in pages]
         found = [np.zeros(0, bool)] * len(pages)
-        order = sorted((i for i, r in enumerate(rows) if len(r)), key=lambda i: len(rows[i]))
-        for group in (order[k:k + PAGES_AT_ONCE] for k in range(0, len(order), PAGES_AT_ONCE)):
-            score, _ = self.scores(*_padded([rows[i] for i in group]))
+        groups: list[list[int]] = [[]]
+        for i in sorted((i for i, page in enumerate(pages) if page), key=lambda i: len(pages[i])):
+            if len(groups[-1]) == PAGES_AT_ONCE or (len(groups[-1]) + 1) * len(pages[i]) > BLOCKS_AT_ONCE:
+                groups.append([])
+            groups[-1].append(i)
+        for group in filter(None, groups):
+            score, _ = self.scores(*_padded([features(pages[i]) for i in group]))
             for place, i in enumerate(group):
-                found[i] = score[:len(rows[i]), place] > 0
+                found[i] = score[:len(pages[i]), place] > 0
         return found
 
 
@@ -308,11 +319,17 @@ def train(pages: list[str]) -> Labeller:
 
 
 def train_on(pages: DataFrame, html_col: str = "html") -> Labeller:
-    """A labeller trained on a bounded sample of ``pages``, the same one in every run."""
-    sample = (pages.where((F.length(html_col) <= SAMPLE_CHARACTERS)
-                          & F.lower(html_col).rlike("<(article|main)")).select(html_col)
-              .orderBy(F.xxhash64(html_col), html_col).limit(SAMPLE_PAGES))
-    return train([r[0] for r in sample.collect()])
+    """A labeller trained on a bounded sample of distinct ``pages``, the same one in every run.
+
+    The pages with the smallest hashes are the sample.  Tasks send hashes first, so no
+    more than the sample itself reaches the driver as text.
+    """
+    html = F.col(html_col)
+    marked_pages = pages.where((F.length(html) <= SAMPLE_CHARACTERS) & F.lower(html).rlike("<(article|main)")).select(
+        F.xxhash64(html).alias("hash"), html.alias("html"))
+    hashes = [r.hash for r in marked_pages.select("hash").distinct().orderBy("hash").limit(SAMPLE_PAGES).collect()]
+    sample = marked_pages.where(F.col("hash").isin(hashes)).groupBy("hash").agg(F.min("html").alias("html"))
+    return train([r.html for r in sorted(sample.collect())])
 
 
 def main_text(pages: DataFrame, model: Labeller, html_col: str = "html") -> DataFrame:
@@ -326,8 +343,9 @@ def main_text(pages: DataFrame, model: Labeller, html_col: str = "html") -> Data
     def extracted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             found: list[str] = []
-            for start in range(0, len(batch), 8 * PAGES_AT_ONCE):
-                some = [blocks(html) for html in batch[start:start + 8 * PAGES_AT_ONCE]]
+            held = batch.map(lambda html: len(html or "")).cumsum() // CHARACTERS_AT_ONCE
+            for _, pages_held in batch.groupby(held.to_numpy()):
+                some = [blocks(html) for html in pages_held]
                 found += ["\n".join(b.text for b, kept in zip(page, labels) if kept)
                           for page, labels in zip(some, shared.value.label(some))]
             yield pd.Series(found, dtype=object)
