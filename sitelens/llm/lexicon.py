@@ -8,13 +8,14 @@ array, and puts the results of a whole Arrow batch together with numpy.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Words that a lexicon keeps; beyond these it starts anew, so its memory stays bounded.
+#: Words that a lexicon holds; beyond these it drops the least used half or more, so its memory stays bounded.
 MAX_WORDS = 3 << 17
 #: Bytes of text that are worked on at a time, or one text if that is longer.
 SLICE_BYTES = 4 << 20
@@ -38,34 +39,45 @@ class Lexicon:
 
     def __init__(self, compute: Callable[[list[str]], Entries]):
         self.compute = compute
-        self._clear()
-
-    def _clear(self) -> None:
         self.rows: dict[str, int] = {}
         self.values = np.zeros(0, np.int32)
         self.starts = np.zeros(1, np.int64)
+        self.uses = np.zeros(0, np.int64)
+
+    def _make_room(self) -> None:
+        """Keep words that were used more than once, and of these the most used up to half of MAX_WORDS."""
+        kept = np.flatnonzero(self.uses > 1)
+        kept = np.sort(kept[np.argsort(-self.uses[kept], kind="stable")[:MAX_WORDS // 2]])
+        words, sizes = list(self.rows), np.diff(self.starts)
+        self.values = self.values[np.repeat(np.isin(np.arange(len(sizes)), kept), sizes)]
+        self.starts = np.concatenate([[0], np.cumsum(sizes[kept])])
+        self.rows = {words[row]: i for i, row in enumerate(kept.tolist())}
+        self.uses = self.uses[kept] // 2  # words that fell out of use make room later
 
     def add(self, words: list[str], values: np.ndarray, sizes: np.ndarray) -> None:
-        """Enter words that are not there yet."""
+        """Enter words that are not there yet, each of them once."""
         self.rows.update(zip(words, range(len(self.rows), len(self.rows) + len(words))))
         self.values = np.concatenate([self.values, values])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int64)])
 
     def _rows_of(self, words: list[str]) -> np.ndarray:
-        return np.array([self.rows.get(w, -1) for w in words], np.int64)
+        return np.fromiter(map(self.rows.get, words, repeat(-1)), np.int64, len(words))
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The integers of all words in a row, and where each word's begin (with the end of the last)."""
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # far faster than to_pylist
         if len(self.rows) + len(distinct) > MAX_WORDS:
-            self._clear()
+            self._make_room()
         row = self._rows_of(distinct)
         if len(missing := np.flatnonzero(row < 0)):
             new = [distinct[i] for i in missing]
             self.add(*self.compute(new))
             row[missing] = self._rows_of(new)
-        row = row[coded.indices.to_numpy(zero_copy_only=False)]
+        coded_at = coded.indices.to_numpy(zero_copy_only=False)
+        self.uses[row] += np.bincount(coded_at, minlength=len(row))
+        row = row[coded_at]
         sizes = self.starts[row + 1] - self.starts[row]
         ends = np.cumsum(sizes)
         index = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[row] - ends + sizes, sizes)
@@ -80,9 +92,10 @@ def joined_entries(tokenizer: Tokenizer, words: list[str], plain: Callable[[str]
     ``begins`` tells at which ids a word begins.  Where the number of words does not
     come out, and for all other words, the text ``alone`` of a word is encoded by itself.
     """
-    some = [w for w in words if plain(w)]
+    some, rest = [], []
+    for word in words:
+        (some if plain(word) else rest).append(word)
     groups = [some[i:i + JOINED] for i in range(0, len(some), JOINED)]
-    rest = [w for w in words if not plain(w)]
     order, values, sizes = [], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
     for group, whole in zip(groups, tokenizer.encode_batch_fast(
             [lead + between.join(g) for g in groups], add_special_tokens=False)):
