@@ -1,10 +1,13 @@
 """Approximate jobs stay within their stated error bounds."""
 
 import math
+import re
+from collections import Counter
 
 import brute
 from conftest import folders
 from sitelens.jobs import companies, responses, search
+from sitelens.operators.approx import approx_top_words, top_words_of_sketches, word_sketches
 
 
 def test_approx_top_words_bounds(spark, data_root):
@@ -24,6 +27,24 @@ def test_approx_top_words_bounds(spark, data_root):
         assert must <= {r.word for r in rows}
 
 
+def test_stored_word_sketches_merge(spark, data_root, tmp_path):
+    listing = spark.read.parquet(f"{data_root}/sf0.01/company_listing.parquet")
+    exact = Counter(w for r in listing.where("company_name is not null").collect() for w in r.company_name.split(" "))
+    for i, part in enumerate(("company_id % 3 = 0", "company_id % 3 <> 0 or company_id is null")):
+        word_sketches(listing.where(part), "country").write.parquet(str(tmp_path / f"part={i}"))
+    top = top_words_of_sketches(spark.read.parquet(str(tmp_path)), 5)
+    rows = top.collect()
+    assert [r.rank for r in rows] == [1, 2, 3, 4, 5]
+    assert all(abs(r.est_count - exact[r.word]) <= 0.001 * sum(exact.values()) for r in rows)
+    assert not re.search("Python|Pandas|Arrow", top._jdf.queryExecution().executedPlan().toString())
+
+
+def test_top_words_of_flat_and_empty_vocabularies(spark):
+    flat = spark.range(60_000).selectExpr("concat('w', id, ' v', id) company_name")
+    assert [tuple(r) for r in approx_top_words(flat, 3).collect()] == [(1, "v0", 1), (2, "v1", 1), (3, "v10", 1)]
+    assert approx_top_words(flat.limit(0), 3).collect() == approx_top_words(flat, 0).collect() == []
+
+
 def test_approx_distinct_places(spark, data_root):
     folder = f"{data_root}/sf0.01"
     exact = {}
