@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sitelens.functions.text import normalize_keyword, unquote
 from sitelens.operators import locations as L
 from sitelens.operators.clusters import cluster_points
+from sitelens.operators.nearest_centres import nearest_centres
 from sitelens.operators.search import within_radius
 from sitelens.plans.locations import (AS_CODED, LocationOptions, filter_funnel as _filter_funnel, materialize,
                                       record_quarantine, records_from_staged, response_hits,
@@ -212,6 +213,20 @@ def nearest_site_per_city(spark: SparkSession, folder: str,
                        F.col("_b.distance_m").alias("distance_m"))
 
 
+def site_home_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """Each location with the city whose centre is nearest, whichever city's search found it.
+
+    All valid city lines of every state count; of lines with the same centre the
+    first one does.  Locations without finite coordinates get no city.
+    """
+    cities = scan_cities_delimited(Tables(spark, folder).city_lines).where("valid")
+    sites = _records(spark, folder).select("keyword", "line_no", "hit_rank", "place_id", "lat", "lon")
+    nearest = nearest_centres(sites, cities).withColumnRenamed("centre_no", "city_line_no")
+    home = nearest.join(cities.select(F.col("line_no").alias("city_line_no"), "city", "state"), "city_line_no")
+    return sites.join(home, ["lat", "lon"], "left").select(
+        "keyword", "line_no", "hit_rank", "place_id", "city_line_no", "city", "state", "distance_m")
+
+
 def shared_sites(spark: SparkSession, folder: str) -> DataFrame:
     """Places claimed by two or more companies, with the sorted list of their keywords."""
     pairs = _records(spark, folder).select("place_id", "keyword").distinct()

@@ -9,6 +9,7 @@ from sitelens.functions.text import normalize_keyword, tokens
 from sitelens.operators import locations as L
 from sitelens.operators import search as S
 from sitelens.operators.approx import approx_quantiles_per_key
+from sitelens.operators.areas import search_areas
 from sitelens.operators.coverage import covering_centres
 from sitelens.plans.corpus import CorpusSearch, locate_companies as _locate_companies, places_from_answers
 from sitelens.plans.inputs import city_centres, company_keywords, search_cities
@@ -171,3 +172,16 @@ def plan_search_cities(spark: SparkSession, folder: str, n: int = 20,
     picks = covering_centres(centres, t.places, n, radius_m)
     return picks.join(centres.select("line_no", "city"), "line_no", "inner").select(
         "step", "line_no", "city", "new_places", "covered")
+
+
+def plan_search_areas(spark: SparkSession, folder: str, page_size: int = S.DEFAULT_PAGE_SIZE) -> DataFrame:
+    """Circles to search for each sampled keyword so that every place it can find is in an answer.
+
+    Circles shrink where places are dense, so that none finds more than a page of
+    hits, unless it is already as small as a city block.
+    """
+    t = Tables(spark, folder)
+    params = CorpusSearch()
+    keywords = materialize(company_keywords(t.company_listing, params.country, params.sector,
+                                            params.stop_words, params.companies, params.seed))
+    return search_areas(keywords, t.places, page_size)
