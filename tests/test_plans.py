@@ -1,5 +1,6 @@
 """Physical plans: no pair-everything joins, filters and columns pushed to the scan."""
 
+from sitelens.functions.scores import score_pairs
 from sitelens.jobs import companies, locations, search
 
 
@@ -28,3 +29,9 @@ def test_top_hits_limit_before_shuffle(spark, data_root):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_filter_on_a_score_does_not_score_again(spark):
+    names = spark.createDataFrame([("zanka steel", "Zanka Steel"), ("zanka", "Mirgar")], "a string, b string")
+    plan = _plan(score_pairs(names, "a", "b").where("token_set > 80"))
+    assert plan.count("ArrowEvalPython") == 1
