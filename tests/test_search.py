@@ -6,6 +6,7 @@ import brute
 from conftest import folders
 from sitelens.functions.text import normalize_keyword
 from sitelens.jobs import cities, search
+from sitelens.operators import search as operators
 from sitelens.operators.search import top_hits_per_request
 
 
@@ -72,3 +73,23 @@ def test_answers_serve_as_places(spark, data_root, tmp_path):
     known = {r.place_id for r in corpus.collect()}
     top = search.top_hits_per_request(spark, str(tmp_path)).collect()
     assert top and {r.place_id for r in top} <= known
+
+
+def test_places_near_requested_cities_are_not_written(spark, monkeypatch):
+    """With many cities at one spot, the places near them are far more than the places."""
+    written, write = [], operators.staged
+
+    def counted(df, name):
+        table = write(df, name)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(operators, "staged", counted)
+    places = spark.range(50).selectExpr("concat('p', id) place_id", "concat('zanka w', id) name", "40D lat",
+                                        "-74D lon", "double(id) prominence")
+    centres = spark.range(50).selectExpr("id line_no", "40D lat", "-74D lon")
+    requests = centres.selectExpr("concat('\"zanka w', line_no, '\"') keyword", "line_no")
+    top = operators.top_hits_for_requests(requests, centres, places, k=2)
+    best = {(r.line_no, r.place_id) for r in top.where("hit_rank = 1").collect()}
+    assert best == {(i, f"p{i}") for i in range(50)} and top.count() == 100
+    assert max(written) <= 50
