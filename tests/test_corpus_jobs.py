@@ -10,6 +10,7 @@ from conftest import folders
 from oracle_compare import normalize
 from sitelens.functions.text import normalize_keyword
 from sitelens.jobs import cities, companies, locations, responses, search
+from sitelens.operators import coverage
 
 
 def _flat(records):
@@ -116,3 +117,15 @@ def test_city_file_and_csv_in_parts(spark, tmp_path):
     (tmp_path / "csv" / "part-1.csv").write_text(header + "C,Coil Works,USA,Energy,,\nD,Dune Glass,USA,Materials,,\n")
     got = companies.company_keywords_from_csv(spark, str(tmp_path / "csv")).collect()
     assert {r.keyword for r in got} == {'"acme steel"', '"dune glass"'}
+
+
+def test_planning_cities_writes_only_counts(spark, monkeypatch):
+    """Lists of the cities near each place would grow with the product of both tables."""
+    written, write = [], coverage.staged
+    monkeypatch.setattr(coverage, "staged", lambda df, name: written.append(df.dtypes) or write(df, name))
+    places = spark.createDataFrame([(40.0, -74.0), (40.0, -74.0), (40.3, -74.0), (45.0, -80.0), (None, -74.0)],
+                                   "lat double, lon double")
+    centres = spark.createDataFrame([(1, 40.6, -74.0), (2, 40.2, -74.0), (3, 40.1, -74.0), (4, 45.0, -80.0)],
+                                    "line_no long, lat double, lon double")
+    assert [tuple(r) for r in coverage.covering_centres(centres, places, 9).collect()] == [(1, 2, 3, 3), (2, 4, 1, 4)]
+    assert written and not any(kind.startswith("array") for columns in written for _, kind in columns)
