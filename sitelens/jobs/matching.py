@@ -48,7 +48,7 @@ def fuzzy_name_filter(spark: SparkSession, folder: str, scorer_name: str = "toke
                       threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Ingested hits whose name scores strictly above ``threshold``; unknown scorers fail."""
     scorer(scorer_name)
-    scored = score_pairs(usable_hits(spark, folder), "keyword", "name", (scorer_name,))
+    scored = score_pairs(usable_hits(spark, folder), "keyword", "name", (scorer_name,), above=float(threshold))
     return scored.where(F.col(scorer_name) > F.lit(float(threshold))).select(
         "request_id", "hit_rank", "place_id", "name", F.col(scorer_name).alias("score"))
 
@@ -95,7 +95,7 @@ def take_while_matching(spark: SparkSession, folder: str,
 
     A request holds one page of hits, so each window group is small.
     """
-    scored = score_pairs(usable_hits(spark, folder), "keyword", "name", ("token_set",))
+    scored = score_pairs(usable_hits(spark, folder), "keyword", "name", ("token_set",), above=float(threshold))
     ok = (F.col("token_set") > F.lit(float(threshold))).cast("int")
     upto = Window.partitionBy("request_id").orderBy("hit_rank").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

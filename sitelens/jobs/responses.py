@@ -201,7 +201,7 @@ def details_refetch_queue(spark: SparkSession, folder: str, max_age_days: int =
 
     The cut-off is ``max_age_days`` before the newest fetch in the details log.
     """
-    hits = score_pairs(usable_hits(spark, folder), "keyword", "name", ("token_set",))
+    hits = score_pairs(usable_hits(spark, folder), "keyword", "name", ("token_set",), above=80.0)
     places = hits.where(F.col("token_set") > 80).select("place_id").distinct()
     latest = current_details(spark, folder).select(
         "place_id", F.col("status").alias("d_status"), F.col("fetched_at").alias("d_fetched_at"))

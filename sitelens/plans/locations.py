@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from sitelens.functions.scores import score_pairs
 from sitelens.operators import locations as L
-from sitelens.session import checkpoint_root
+from sitelens.session import staged
 from sitelens.sources.responses import explode_ok_hits, split_hits
 
 RECORD_COLUMNS = ["keyword", "line_no", "hit_rank", "place_id", "companyKeyword", "lat", "lon",
@@ -99,7 +99,8 @@ def staged_hits(hits: DataFrame, details: DataFrame, denied_types: DataFrame,
     ``details`` is the current details table (one row per place).
     """
     matched = F.col("token_set") > F.lit(float(options.threshold))
-    scored = score_pairs(hits, "keyword", "name", ("token_set",)).withColumn("matched", matched)
+    scored = score_pairs(hits, "keyword", "name", ("token_set",), above=float(options.threshold)).withColumn(
+        "matched", matched).drop("token_set")
     if options.stop_at_mismatch:
         scored = _before_first(scored, ~F.col("matched"))
     elif not options.keep_unmatched:
@@ -127,15 +128,14 @@ def _before_first(hits: DataFrame, stop: Column, keep_it: bool = False) -> DataF
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint hits or staged hits to the shared checkpoint folder.
+    """Hits or staged hits, written once to the shared folder and read back.
 
     Scoring reads the hits twice (distinct name pairs, then the join back),
-    and the result, the quarantine and the reports all read the staged hits;
-    checkpointing computes each once and cuts the lineage, so a lost executor
-    does not recompute the search or the scoring.
+    and the result, the quarantine and the reports all read the staged hits.
+    Each is computed once, later steps read only the columns they need, and a lost
+    executor does not repeat the search or the scoring.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return staged(df, "location_hits")
 
 
 def undeduped_records(staged: DataFrame) -> DataFrame:

@@ -96,3 +96,13 @@ def test_hit_scores_and_threshold_curve(spark, folder):
         passing = [h for k, h in hits.items() if scored[k][name] > t]
         assert n_hits == len(passing)
         assert n_kw == len({h["keyword"] for h in passing})
+
+
+def test_scores_above_a_threshold_are_exact(spark, data_root):
+    pairs = matching.name_pairs(spark, f"{data_root}/sf0.01")
+    for above in (80.0, 55.0):
+        pruned = add_scores(add_scores(pairs, "a", "b"), "a", "b", prefix="p_", above=above)
+        rows = pruned.select("token_set", "p_token_set").collect()
+        assert any(r.token_set > above for r in rows)
+        assert all(r.p_token_set == r.token_set if r.token_set > above else r.p_token_set <= r.token_set for r in rows)
+        assert any(r.p_token_set < r.token_set for r in rows)  # some pairs were decided without the kernel
