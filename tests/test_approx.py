@@ -82,7 +82,8 @@ def test_quantiles_of_dense_values(spark):
     # Key 0 has nearly all values within a millionth of the range, key 1 one value only, key 2 many equal ones.
     values = spark.range(20_000).selectExpr("0 key", "if(id < 100, id * 1.0d, 500 + id * 1e-8d) v").unionAll(
         spark.sql("select 1, 1000.0d")).unionAll(spark.range(3_000).selectExpr("2", "if(id < 2000, 7.0d, 900.0d)"))
-    got = {r.key: r for r in approx_quantiles_per_key(values, "key", "v", 1000.0).collect()}
+    got = {r.key: r for r in approx_quantiles_per_key(
+        lambda keys: keys.join(values, "key"), values.select("key").distinct(), "v", 1000.0).collect()}
     assert {k: r.n for k, r in got.items()} == {0: 20_000, 1: 1, 2: 3_000}
-    assert abs((got[0].q_0 - 500) / 1e-8 - 10_000) <= 110 and abs((got[0].q_1 - 500) / 1e-8 - 18_000) <= 110
+    assert abs((got[0].q_0 - 500) / 1e-8 - 10_000) <= 3 and abs((got[0].q_1 - 500) / 1e-8 - 18_000) <= 3
     assert (got[1].q_0, got[1].q_1, got[2].q_0, got[2].q_1) == (1000.0, 1000.0, 7.0, 900.0)
